@@ -1,0 +1,23 @@
+"""Broadcast joins behind a size check.
+
+A side is broadcast only after counting proves it holds at most ``max_rows``
+rows; the count stops as soon as the bound is passed.  Beyond the bound the
+join stays a shuffle join, which adaptive execution splits for skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (bounded work)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when proven small, unchanged otherwise."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

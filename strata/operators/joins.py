@@ -16,22 +16,22 @@ while the second never shuffles a hot product's lines to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import to_cents
 from ..retail import EXCLUDED_STATUSES
 
 
+def is_valid_order(status: Column, purchase_time: Column) -> Column:
+    """Status present and not canceled or unavailable (exact text), purchase
+    time present."""
+    return status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES) & purchase_time.isNotNull()
+
+
 def valid_orders(orders: DataFrame) -> DataFrame:
-    """Orders the marts count: status present and not canceled or unavailable,
-    purchase time present.  The comparison is exact text."""
-    status = F.col("order_status")
-    return orders.filter(
-        status.isNotNull()
-        & ~status.isin(*EXCLUDED_STATUSES)
-        & F.col("order_purchase_timestamp").isNotNull()
-    )
+    """Orders the marts count (see ``is_valid_order``)."""
+    return orders.filter(is_valid_order(F.col("order_status"), F.col("order_purchase_timestamp")))
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
