@@ -236,9 +236,10 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
 def repeated_order_keys(orders: DataFrame) -> DataFrame:
     """Order ids held by two or more rows: rows, distinct statuses, and rows
     that exactly repeat another over the seven data columns."""
+    present = [c for c in ORDER_DATA_COLUMNS if c in orders.columns]
     exact = (
         orders.filter(F.col("order_id").isNotNull())
-        .groupBy(*ORDER_DATA_COLUMNS)
+        .groupBy(*present)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_order = exact.groupBy("order_id").agg(

@@ -50,9 +50,19 @@ def create_batch_table(spark: SparkSession, name: str, schema: StructType, locat
     )
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table as the catalog holds it now.
+
+    Streams write and widen tables from their own session clones; refreshing
+    drops any relation this session cached with an older schema or file list.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def data_schema(spark: SparkSession, name: str) -> StructType:
     """A batch table's columns without the batch partition column."""
-    schema = spark.table(name).schema
+    schema = fresh_table(spark, name).schema
     return StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
 
 
@@ -100,4 +110,4 @@ def overwrite_batch(df: DataFrame, name: str, batch_id: int) -> None:
 
 def read_data(spark: SparkSession, name: str) -> DataFrame:
     """A batch table's rows without the partition column."""
-    return spark.table(name).drop(BATCH_COLUMN)
+    return fresh_table(spark, name).drop(BATCH_COLUMN)

@@ -32,7 +32,7 @@ def refuse_fresh_checkpoint_over_data(spark: SparkSession, checkpoint: str, tabl
     """Raise when ``table`` holds rows but ``checkpoint`` records no progress."""
     if checkpoint_has_progress(spark, checkpoint):
         return
-    if tables.table_exists(spark, table) and spark.table(table).limit(1).count() > 0:
+    if tables.table_exists(spark, table) and tables.fresh_table(spark, table).limit(1).count() > 0:
         raise CheckpointError(
             f"{table} already holds rows but checkpoint {checkpoint} is new; "
             "restore the table's checkpoint or write to an empty table"

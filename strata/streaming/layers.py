@@ -59,7 +59,7 @@ def read_new_rows(
     """
     before = -1
     if tables.table_exists(spark, sink_table):
-        top = spark.table(sink_table).agg(F.max(tables.BATCH_COLUMN)).first()[0]
+        top = tables.fresh_table(spark, sink_table).agg(F.max(tables.BATCH_COLUMN)).first()[0]
         before = -1 if top is None else int(top)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -70,6 +70,7 @@ def read_new_rows(
         tables.add_columns(s, sink_table, [f for f in batch.schema.fields if f.name not in known])
         tables.overwrite_batch(batch, sink_table, batch_id)
 
+    spark.catalog.refreshTable(source_table)
     source = spark.readStream.table(source_table).drop(tables.BATCH_COLUMN)
     query = (
         source.writeStream.foreachBatch(land)
@@ -80,14 +81,14 @@ def read_new_rows(
     query.awaitTermination()
     if not tables.table_exists(spark, sink_table):
         return spark.createDataFrame([], source.schema)
-    return spark.table(sink_table).filter(F.col(tables.BATCH_COLUMN) > before).drop(tables.BATCH_COLUMN)
+    return tables.fresh_table(spark, sink_table).filter(F.col(tables.BATCH_COLUMN) > before).drop(tables.BATCH_COLUMN)
 
 
 def last_batch(spark: SparkSession, table: str) -> int:
     """The highest micro-batch id written to a batch table (-1 when empty)."""
     if not tables.table_exists(spark, table):
         return -1
-    top = spark.table(table).agg(F.max(tables.BATCH_COLUMN)).first()[0]
+    top = tables.fresh_table(spark, table).agg(F.max(tables.BATCH_COLUMN)).first()[0]
     return -1 if top is None else int(top)
 
 
