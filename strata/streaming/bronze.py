@@ -50,10 +50,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location:
     files = [r.path for r in batch.select("path").collect()]
     if not files:
         return
-    # The batch names its files explicitly and holds at most
-    # max_files_per_trigger of them: stat them directly instead of starting
-    # a listing job.  The micro-batch runs in the stream's own session.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", str(len(files) + 1))
     rows, columns = read_landed_files(spark, files)
     if rows is None:
         return
@@ -69,12 +65,37 @@ def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location:
     tables.overwrite_batch(rows, spec.target_table, batch_id)
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one ingestion stream: the caller's settings, plus file
+    listing capped at one task per core.
+
+    Every micro-batch names up to ``max_files_per_trigger`` files, and Spark
+    stats them in a distributed job of one task per file by default; one
+    task per core lists the same files with far less task overhead and stays
+    distributed on a cluster.  The file source reads settings from the
+    session it was created in, whenever it lists, so the stream gets its own
+    session (same SparkContext and catalog) instead of changing the caller's.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and not session.conf.isModifiable(key):
+            continue
+        if key.startswith("spark.sql."):
+            session.conf.set(key, value)
+    session.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    return session
+
+
 def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> StreamingQuery:
     """Start the ingestion stream of one entity; it stops once caught up."""
     location = table_location(spec, warehouse)
     refuse_fresh_checkpoint_over_data(spark, spec.checkpoint, spec.target_table)
     files = (
-        spark.readStream.format("binaryFile")
+        stream_session(spark)
+        .readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(spec.max_files_per_trigger))
@@ -82,10 +103,10 @@ def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> Str
         .load(spec.source_path)
         .select("path", "modificationTime")
     )
-    return (
+    writer = (
         files.writeStream.queryName(f"bronze_{spec.entity}")
         .foreachBatch(lambda df, bid: ingest_batch(df, bid, spec, location))
         .option("checkpointLocation", spec.checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return writer.start()
