@@ -57,6 +57,16 @@ def to_cents(c: Column | str) -> Column:
     return value.try_cast(MONEY_TYPE)
 
 
+def column_to_cents(df, column: str) -> Column:
+    """Exact cents of a column of ``df``: a numeric column is cast directly
+    (NaN and infinities become NULL), a text column is parsed first."""
+    from pyspark.sql.types import NumericType
+
+    if isinstance(df.schema[column].dataType, NumericType):
+        return F.col(column).try_cast(MONEY_TYPE)
+    return to_cents(column)
+
+
 def cents_to_double(c: Column | str) -> Column:
     """Publish an exact cent amount as DOUBLE, after rounding half-up."""
     return F.round(_col(c), 2).cast("double")

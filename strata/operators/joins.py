@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import to_cents
+from ..functions.numbers import column_to_cents
 from ..retail import EXCLUDED_STATUSES
 
 
@@ -104,8 +104,8 @@ def customer_lines(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
 def priced_items(items: DataFrame) -> DataFrame:
     """Item rows with exact cent columns: price, freight, and their sum when
     both are present (the gross of a line)."""
-    price = to_cents("price")
-    freight = to_cents("freight_value")
+    price = column_to_cents(items, "price")
+    freight = column_to_cents(items, "freight_value")
     return items.select(
         "order_id",
         "order_item_id",
