@@ -25,6 +25,7 @@ from ..functions.numbers import cents_to_double, divide_money, to_cents
 from ..functions.times import month_label, parse_purchase_time, purchase_date, utc_date
 from ..operators.joins import item_totals_by_order, order_weights, priced_items, valid_orders
 from ..operators.ranking import rank_desc
+from ..session import materialize as materialize_frame
 
 SALES_COLUMNS = (
     "order_date",
@@ -69,11 +70,12 @@ def _sales_aggregates() -> list:
     ]
 
 
-def sales_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
+def sales_summary(orders: DataFrame, items: DataFrame, sort: bool = True) -> DataFrame:
     """Daily revenue, freight, gross revenue, orders, items and order value,
-    sorted by day with the NULL day first."""
+    sorted by day with the NULL day first (``sort=False`` leaves it unsorted,
+    as a table write does not keep order)."""
     daily = sales_lines(orders, items).groupBy("order_date").agg(*_sales_aggregates())
-    return daily.select(
+    out = daily.select(
         "order_date",
         month_label("order_date").alias("order_month"),
         F.year("order_date").alias("order_year"),
@@ -81,7 +83,8 @@ def sales_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
         "total_orders",
         F.coalesce(F.col("total_items_sold"), F.lit(0)).cast("long").alias("total_items_sold"),
         cents_to_double(divide_money("revenue_cents", "total_orders")).alias("avg_order_value"),
-    ).orderBy(F.col("order_date").asc_nulls_first())
+    )
+    return out.orderBy(F.col("order_date").asc_nulls_first()) if sort else out
 
 
 PRODUCT_COLUMNS = (
@@ -142,7 +145,7 @@ def product_category_totals(items: DataFrame, products: DataFrame, orders: DataF
 
 
 def product_performance(
-    items: DataFrame, products: DataFrame, orders: DataFrame, materialize: bool = True
+    items: DataFrame, products: DataFrame, orders: DataFrame, materialize: bool = True, sort: bool = True
 ) -> DataFrame:
     """Units, orders, revenue, freight and average price per product and
     category, ranked by rounded revenue within the category and overall;
@@ -163,14 +166,14 @@ def product_performance(
         cents_to_double("avg_price_cents").alias("avg_unit_price"),
     )
     if materialize:
-        totals = totals.checkpoint()
+        totals = materialize_frame(totals)
     ranked = rank_desc(
         totals, "total_revenue", "revenue_rank_in_category", partition_by=["product_category_name"]
     )
-    ranked = rank_desc(ranked, "total_revenue", "overall_revenue_rank")
-    return ranked.select(*PRODUCT_COLUMNS).orderBy(
-        F.col("total_revenue").desc_nulls_last(), "product_id", "product_category_name"
-    )
+    ranked = rank_desc(ranked, "total_revenue", "overall_revenue_rank").select(*PRODUCT_COLUMNS)
+    if not sort:
+        return ranked
+    return ranked.orderBy(F.col("total_revenue").desc_nulls_last(), "product_id", "product_category_name")
 
 
 ORDER_TOTAL_COLUMNS = (
@@ -242,7 +245,7 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame, sort: bool = True) -> DataFrame:
     """Orders, spend, averages per order, first and last order, lifespan,
     repeat flag and segment per person, city and state; sorted by orders and
     then revenue, both descending."""
@@ -260,7 +263,7 @@ def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame)
     )
     first = utc_date("first_time")
     last = utc_date("last_time")
-    return people.select(
+    out = people.select(
         "customer_unique_id",
         "customer_city",
         "customer_state",
@@ -274,7 +277,10 @@ def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame)
         repeat_flag("total_orders").alias("is_repeat_customer"),
         loyalty_segment("total_orders").alias("customer_segment"),
         lifespan_days(first, last).alias("customer_lifespan_days"),
-    ).orderBy(
+    )
+    if not sort:
+        return out
+    return out.orderBy(
         F.col("total_orders").desc(),
         F.col("total_revenue").desc_nulls_last(),
         "customer_unique_id",

@@ -17,6 +17,7 @@ from ..functions.times import month_label, purchase_date, utc_date
 from ..operators.broadcast import broadcast_if_small
 from ..operators.joins import order_weights, priced_items, valid_orders
 from ..operators.ranking import rank_desc
+from ..session import materialize
 from . import marts
 
 ORDER_DATA_COLUMNS = (
@@ -84,13 +85,15 @@ def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -
         F.sum(F.col("price_cents") * weight).alias("revenue_cents"),
         F.sum(F.col("gross_cents") * weight).alias("gross_cents"),
     )
-    published = per_category.select(
-        "product_category_name",
-        "products",
-        "total_units_sold",
-        "total_orders",
-        cents_to_double("revenue_cents").alias("total_revenue"),
-        cents_to_double("gross_cents").alias("gross_revenue"),
+    published = materialize(
+        per_category.select(
+            "product_category_name",
+            "products",
+            "total_units_sold",
+            "total_orders",
+            cents_to_double("revenue_cents").alias("total_revenue"),
+            cents_to_double("gross_cents").alias("gross_revenue"),
+        )
     )
     return rank_desc(published, "total_revenue", "category_rank").orderBy(
         "category_rank", F.col("product_category_name").asc_nulls_last()
@@ -124,8 +127,8 @@ def product_rank_overall(items: DataFrame, products: DataFrame, orders: DataFram
     revenue = totals.select(
         "product_id",
         cents_to_double(F.col("revenue_cents") * F.col("product_rows")).alias("total_revenue"),
-    ).checkpoint()
-    return rank_desc(revenue, "total_revenue", "revenue_rank").orderBy("revenue_rank", "product_id")
+    )
+    return rank_desc(materialize(revenue), "total_revenue", "revenue_rank").orderBy("revenue_rank", "product_id")
 
 
 def _cents_sum(c: str):

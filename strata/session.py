@@ -66,3 +66,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name for one run of a job, under the shared work root."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` reliably into the shared checkpoint folder, cutting its
+    lineage, so several later reads do not recompute what produced it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
