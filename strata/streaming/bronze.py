@@ -104,7 +104,7 @@ def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> Str
         .select("path", "modificationTime")
     )
     writer = (
-        files.writeStream.queryName(f"bronze_{spec.entity}")
+        files.writeStream.queryName(f"ingest {spec.target_table}")
         .foreachBatch(lambda df, bid: ingest_batch(df, bid, spec, location))
         .option("checkpointLocation", spec.checkpoint)
         .trigger(availableNow=True)

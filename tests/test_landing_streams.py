@@ -147,3 +147,62 @@ def test_unknown_rule_column_fails_before_any_stream(spark, scratch):
     with pytest.raises(ConfigError):
         run_silver_layer(spark, config, f"{scratch}/warehouse")
     assert not tables.table_exists(spark, f"{ns}.silver_customers")
+
+
+def retail_files(root, day, orders, items, products, customers, mtime):
+    """Write one landing file per entity for ``day`` (all values made up)."""
+    write(f"{root}/orders/{day}.csv",
+          "order_id,customer_id,order_status,order_purchase_timestamp\n" + "".join(f"{r}\n" for r in orders), mtime)
+    write(f"{root}/order_items/{day}.csv",
+          "order_id,order_item_id,product_id,price,freight_value\n" + "".join(f"{r}\n" for r in items), mtime)
+    write(f"{root}/products/{day}.csv",
+          "product_id,product_category_name\n" + "".join(f"{r}\n" for r in products), mtime)
+    write(f"{root}/customers/{day}.csv",
+          "customer_id,customer_unique_id,customer_city,customer_state\n" + "".join(f"{r}\n" for r in customers), mtime)
+
+
+DAY1 = dict(
+    orders=["o1,c1,delivered,2024-01-01 10:00:00", "o2,c2,shipped,2024-01-01T23:59:59", "o3,c1,canceled,2024-01-02 00:00:00"],
+    items=["o1,1,p1,10.00,1.00", "o1,2,p2,\" 5.005 \",", "o2,1,p1,1e2,n/a", "o3,1,p1,3.00,1.00"],
+    products=["p1,toys", "p2,Toys"],
+    customers=["c1, u1 ,Alpha,AA", "c2,u1,Beta,BB"],
+)
+DAY2 = dict(
+    orders=["o4,c2,invoiced,junk", "o1,c1,delivered,2024-01-01 10:00:00", "o5,c3,delivered,2024-02-30 00:00:00"],
+    items=["o4,1,p2,NaN,2.00", "o5,1,p9,7.50,0.50", "o6,1,p1,1.00,1.00"],
+    products=["p1,toys", "p3,"],
+    customers=["c3,u3,Gamma,CC"],
+)
+
+
+def marts_rows(spark, config, namespace, warehouse):
+    from strata.streaming.refresh import full_refresh
+
+    counts = {r.mart_name: r.row_count for r in full_refresh(spark, config, namespace, warehouse).collect()}
+    tables_rows = {}
+    for name in ("gold_sales_summary", "gold_product_performance", "gold_repeat_customers"):
+        tables_rows[name] = sorted((tuple(r) for r in spark.table(f"{namespace}.{name}").collect()), key=repr)
+        assert counts[name] == len(tables_rows[name])
+    return tables_rows
+
+
+def test_two_runs_give_the_same_marts_as_one(spark, scratch):
+    one_ns = "one" + os.path.basename(scratch).replace("-", "_").lower()
+    two_ns = "two" + os.path.basename(scratch).replace("-", "_").lower()
+    one = load_config(default_layer_config(f"{scratch}/one", f"{scratch}/one_ck", one_ns))
+    two = load_config(default_layer_config(f"{scratch}/two", f"{scratch}/two_ck", two_ns))
+    retail_files(f"{scratch}/one", "d1", mtime=1_700_000_000, **DAY1)
+    retail_files(f"{scratch}/one", "d2", mtime=1_700_086_400, **DAY2)
+    all_at_once = marts_rows(spark, one, one_ns, f"{scratch}/one_wh")
+    retail_files(f"{scratch}/two", "d1", mtime=1_700_000_000, **DAY1)
+    marts_rows(spark, two, two_ns, f"{scratch}/two_wh")
+    retail_files(f"{scratch}/two", "d2", mtime=1_700_086_400, **DAY2)
+    in_two_runs = marts_rows(spark, two, two_ns, f"{scratch}/two_wh")
+    assert in_two_runs == all_at_once
+    assert marts_rows(spark, two, two_ns, f"{scratch}/two_wh") == all_at_once
+    sales = {r[0]: r for r in all_at_once["gold_sales_summary"]}
+    # junk and 2024-02-30 share the NULL day; o1 landed twice doubles its lines.
+    assert len(sales) == 2
+    assert sales[None][3:8] == (7.5, 2.5, 8.0, 2, 2)
+    day = [v for k, v in sales.items() if k is not None][0]
+    assert day[3:8] == (130.02, 2.0, 22.0, 2, 5)
