@@ -8,16 +8,19 @@ that header.  The groups are then combined by column name, so every value
 lands under the name its own file gave it, and a column missing from a file
 is NULL for that file's rows.
 
-Header lines are found by a distributed text read; only one line per file
-reaches the driver, and callers bound how many files one call sees
-(``maxFilesPerTrigger``).  The rows themselves are read by the executors.
+``landed_rows`` reads the files' text once: header lines are found from it
+(only one line per file reaches the driver, and callers bound how many files
+one call sees with ``maxFilesPerTrigger``), and every other line is parsed by
+the executors against its own file's header.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -121,11 +124,73 @@ def read_group(spark: SparkSession, columns: Sequence[str], paths: Iterable[str]
     return df.select(*[F.col(f"`{c}`") for c in columns], decoded_file_path().alias(SOURCE_FILE))
 
 
+def _ddl(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{c.replace('`', '``')}` STRING" for c in columns)
+
+
+@contextmanager
+def landed_rows(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[DataFrame | None, list[str]]]:
+    """Rows of landed CSV files bound by header name, reading the files once.
+
+    The files are read as text a single time and kept (memory, then disk)
+    for the duration of the block: each file's header line is found from
+    that text, and every other line is parsed with ``from_csv`` against its
+    own file's header.  Files sharing a header form one group; the groups are
+    combined by column name.  Yields the rows (None when no file has a
+    header) and the data columns in the order first seen.
+    """
+    lines = (
+        spark.read.text([escape_glob(p) for p in paths])
+        .select(
+            "value",
+            decoded_file_path().alias(SOURCE_FILE),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        heads = (
+            lines.filter(F.col("_start") == 0)
+            .groupBy(SOURCE_FILE)
+            .agg(F.min_by("value", "_pos").alias("_header"), F.min("_pos").alias("_head_pos"))
+            .collect()
+        )
+        groups: dict[tuple[str, ...], list[tuple[str, int]]] = {}
+        for head in heads:
+            text = head["_header"].lstrip("\ufeff").rstrip("\r")
+            if text:
+                groups.setdefault(parse_header(text), []).append((head[SOURCE_FILE], head["_head_pos"]))
+        frames = []
+        columns: list[str] = []
+        options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
+        for header, files in groups.items():
+            for c in header:
+                if c not in columns:
+                    columns.append(c)
+            # One row per file of the group: bounded by the files per call.
+            heads_of_group = spark.createDataFrame(files, f"`{SOURCE_FILE}` STRING, _head_pos BIGINT")
+            body = lines.join(F.broadcast(heads_of_group), SOURCE_FILE).filter(
+                (F.col("_pos") != F.col("_head_pos")) & (F.col("value") != "")
+            )
+            parsed = body.select(F.from_csv("value", _ddl(header), options).alias("_r"), SOURCE_FILE)
+            frames.append(parsed.select(*[F.col("_r").getField(c).alias(c) for c in header], SOURCE_FILE))
+        if not frames:
+            yield None, []
+            return
+        combined = frames[0]
+        for frame in frames[1:]:
+            combined = combined.unionByName(frame, allowMissingColumns=True)
+        yield combined, columns
+    finally:
+        lines.unpersist()
+
+
 def read_landed_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame | None, list[str]]:
-    """Read landed CSV files, binding every value by its header name.
+    """Read landed CSV files with the CSV reader, one read per header group.
 
-    Returns the combined rows (None when no file has a header) and the data
-    columns in the order they were first seen.
+    The header lines are found first (``first_lines``), so the files are read
+    twice; ``landed_rows`` reads them once and is what ingestion uses.
     """
     groups = group_by_header(first_lines(spark, paths))
     frames = []

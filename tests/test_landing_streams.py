@@ -206,3 +206,22 @@ def test_two_runs_give_the_same_marts_as_one(spark, scratch):
     assert sales[None][3:8] == (7.5, 2.5, 8.0, 2, 2)
     day = [v for k, v in sales.items() if k is not None][0]
     assert day[3:8] == (130.02, 2.0, 22.0, 2, 5)
+
+
+def test_single_read_matches_the_csv_reader(spark, scratch):
+    from strata.sources.landing import landed_rows
+
+    base = f"{scratch}/in"
+    write(f"{base}/a b.csv", 'a,b\n1,x\n"2,5", y \n\n')
+    write(f"{base}/x[1].csv", "b,a\ny,2\nshort\n")
+    write(f"{base}/p%20+z.csv", "b\nz\n")
+    write(f"{base}/crlf.csv", "a,b,c\r\n3,w,\r\n")
+    write(f"{base}/header_only.csv", "a,b\n")
+    write(f"{base}/empty.csv", "")
+    paths = [f"file:{base}/{n}" for n in sorted(os.listdir(base))]
+    reference, ref_columns = read_landed_files(spark, paths)
+    expected = rows(reference, "a", "b", "c", "_source_file")
+    with landed_rows(spark, paths) as (df, columns):
+        assert set(columns) == set(ref_columns)
+        assert rows(df, "a", "b", "c", "_source_file") == expected
+    assert ("2,5", " y ", None) in [r[:3] for r in expected]
