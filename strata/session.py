@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.ui.enabled": "false",
 }
 
 
