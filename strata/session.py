@@ -2,9 +2,8 @@
 
 Jobs write tables, checkpoints and landing copies under one shared folder:
 the directory the cluster names in ``spark.checkpoint.dir`` (or the one set
-on the SparkContext).  Only when neither is set, as in local tests, does
-``work_root`` create a private temporary folder and register it as the
-checkpoint directory.
+on the SparkContext).  Only in local mode with neither set, as in tests, is a
+private temporary folder created and registered as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -18,6 +17,10 @@ from pyspark.sql import SparkSession
 # skew-join splitting, broadcast conversion from measured sizes) and UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Shuffles start wide and adaptive execution merges them to ~128 MB each,
+    # so one setting serves both small and very large inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
@@ -44,7 +47,11 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created privately only when none is set."""
+    """The shared checkpoint folder.
+
+    Only in local mode, when none is set, is a private temporary folder made;
+    on a cluster an unset ``spark.checkpoint.dir`` is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -54,8 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+    else:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach; "
+            "checkpoints and tables cannot live in a machine-local folder on a cluster"
+        )
     return sc.getCheckpointDir()
 
 
