@@ -7,7 +7,7 @@
 Money is exact: prices and freight become DECIMAL cents on entry
 (half-up), sums stay exact, averages round half-up in whole cents, and the
 published columns are DOUBLE.  Every function takes silver DataFrames and
-returns a lazily planned DataFrame; ``publish`` writes a mart table.
+returns a lazily planned DataFrame; ``strata.plans.gold`` publishes them.
 
 The joins aggregate first.  Items are summed per order before they meet
 orders, and per product before they meet the catalog, so the wide joins see
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.loyalty import lifespan_days, loyalty_segment, repeat_flag
-from ..functions.numbers import cents_to_double, divide_money, to_cents
+from ..functions.numbers import cents_to_double, divide_money
 from ..functions.times import month_label, parse_purchase_time, purchase_date, utc_date
 from ..operators.joins import item_totals_by_order, order_weights, priced_items, valid_orders
 from ..operators.ranking import rank_desc
@@ -287,11 +287,3 @@ def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame,
         "customer_city",
         "customer_state",
     )
-
-
-def publish(df: DataFrame, table: str) -> DataFrame:
-    """Overwrite ``table`` with ``df`` (rows and schema) and return the table."""
-    from ..sources.tables import overwrite_table
-
-    overwrite_table(df, table)
-    return df.sparkSession.table(table)

@@ -137,3 +137,13 @@ def test_restatements_show_changed_days(spark, silver):
     after = marts.sales_summary(silver["orders"], silver["order_items"])
     rows = [tuple(r) for r in reports.sales_restatements(before, after).collect()]
     assert rows == [(dt.date(2024, 3, 1), None, 0.0, None, 1)]
+
+
+def test_published_columns(silver):
+    assert marts.sales_summary(silver["orders"], silver["order_items"]).columns == list(marts.SALES_COLUMNS)
+    products = marts.product_performance(silver["order_items"], silver["products"], silver["orders"])
+    assert products.columns == list(marts.PRODUCT_COLUMNS)
+    people = marts.repeat_customers(silver["customers"], silver["orders"], silver["order_items"])
+    assert people.columns == list(marts.CUSTOMER_COLUMNS)
+    totals = marts.customer_order_totals(silver["customers"], silver["orders"], silver["order_items"])
+    assert totals.columns == list(marts.ORDER_TOTAL_COLUMNS)
