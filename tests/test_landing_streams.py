@@ -113,9 +113,15 @@ def test_reader_sees_only_new_rows(spark, layer):
     write(f"{files}/d1.csv", customers_csv("c1,u1,Alpha,AA"), mtime=1_700_000_000)
     run_bronze_layer(spark, cfg, wh)
     assert rows(read_new_rows(spark, source, *args), "customer_id") == [("c1",)]
-    write(f"{files}/d2.csv", customers_csv("c2,u2,Beta,BB"), mtime=1_700_086_400)
+    write(
+        f"{files}/d2.csv",
+        customers_csv("c2,u2,Beta,BB,01234", header="customer_id,customer_unique_id,customer_city,customer_state,"
+                      "customer_zip_code_prefix"),
+        mtime=1_700_086_400,
+    )
     run_bronze_layer(spark, cfg, wh)
-    assert rows(read_new_rows(spark, source, *args), "customer_id") == [("c2",)]
+    # The column first landed after the reader's first run is seen with its value.
+    assert rows(read_new_rows(spark, source, *args), "customer_id", "customer_zip_code_prefix") == [("c2", "01234")]
     assert read_new_rows(spark, source, *args).count() == 0
 
 
@@ -225,3 +231,19 @@ def test_single_read_matches_the_csv_reader(spark, scratch):
         assert set(columns) == set(ref_columns)
         assert rows(df, "a", "b", "c", "_source_file") == expected
     assert ("2,5", " y ", None) in [r[:3] for r in expected]
+
+
+def test_replayed_silver_batch_counts_once(spark, layer):
+    from strata.streaming.silver import refine_stream, write_batch
+
+    spec = layer["config"].silver[0]
+    tables.ensure_namespace(spark, layer["ns"], f"{layer['warehouse']}/{layer['ns']}")
+    bronze = spark.createDataFrame(
+        [("c1", " u1 ", "Alpha", "AA"), (None, "u2", "Beta", "BB")],
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string",
+    )
+    refined = refine_stream(bronze, spec)
+    location = f"{layer['warehouse']}/{layer['ns']}/silver_customers"
+    write_batch(refined, 0, spec, location)
+    write_batch(refined, 0, spec, location)
+    assert rows(tables.read_data(spark, spec.target_table), "customer_id", "customer_unique_id") == [("c1", "u1")]
