@@ -225,10 +225,10 @@ def test_single_read_matches_the_csv_reader(spark, scratch):
     write(f"{base}/header_only.csv", "a,b\n")
     write(f"{base}/empty.csv", "")
     paths = [f"file:{base}/{n}" for n in sorted(os.listdir(base))]
-    reference, ref_columns = read_landed_files(spark, paths)
-    expected = rows(reference, "a", "b", "c", "_source_file")
+    by_reader, reader_columns = read_landed_files(spark, paths)
+    expected = rows(by_reader, "a", "b", "c", "_source_file")
     with landed_rows(spark, paths) as (df, columns):
-        assert set(columns) == set(ref_columns)
+        assert set(columns) == set(reader_columns)
         assert rows(df, "a", "b", "c", "_source_file") == expected
     assert ("2,5", " y ", None) in [r[:3] for r in expected]
 
