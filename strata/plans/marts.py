@@ -70,11 +70,15 @@ def _sales_aggregates() -> list:
     ]
 
 
-def sales_summary(orders: DataFrame, items: DataFrame, sort: bool = True) -> DataFrame:
+def sales_summary(
+    orders: DataFrame, items: DataFrame, sort: bool = True, lines: DataFrame | None = None
+) -> DataFrame:
     """Daily revenue, freight, gross revenue, orders, items and order value,
     sorted by day with the NULL day first (``sort=False`` leaves it unsorted,
-    as a table write does not keep order)."""
-    daily = sales_lines(orders, items).groupBy("order_date").agg(*_sales_aggregates())
+    as a table write does not keep order).  ``lines`` may pass in an already
+    computed ``sales_lines`` of the same orders and items."""
+    lines = sales_lines(orders, items) if lines is None else lines
+    daily = lines.groupBy("order_date").agg(*_sales_aggregates())
     out = daily.select(
         "order_date",
         month_label("order_date").alias("order_month"),
@@ -188,14 +192,18 @@ ORDER_TOTAL_COLUMNS = (
 )
 
 
-def customer_order_cents(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_order_cents(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Per person, city, state, order and purchase time: exact order sums.
 
     Each customer row meets each valid order row of its customer_id, and each
-    such pair carries the sums of all items of the order.
+    such pair carries the sums of all items of the order.  ``lines`` may pass
+    in an already computed ``sales_lines``.
     """
     people = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    orders_with_items = sales_lines(orders, items).select(
+    lines = sales_lines(orders, items) if lines is None else lines
+    orders_with_items = lines.select(
         "customer_id",
         "order_id",
         parse_purchase_time("order_purchase_timestamp").alias("purchase_time"),
@@ -245,11 +253,17 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def repeat_customers(customers: DataFrame, orders: DataFrame, items: DataFrame, sort: bool = True) -> DataFrame:
+def repeat_customers(
+    customers: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    sort: bool = True,
+    lines: DataFrame | None = None,
+) -> DataFrame:
     """Orders, spend, averages per order, first and last order, lifespan,
     repeat flag and segment per person, city and state; sorted by orders and
     then revenue, both descending."""
-    per_order = customer_order_cents(customers, orders, items)
+    per_order = customer_order_cents(customers, orders, items, lines)
     rev = F.col("revenue_cents")
     gross = F.col("gross_cents")
     people = per_order.groupBy("customer_unique_id", "customer_city", "customer_state").agg(
