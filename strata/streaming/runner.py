@@ -7,6 +7,7 @@ entity that failed; no query is left running.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,11 +15,30 @@ from dataclasses import dataclass
 from pyspark.sql.streaming import StreamingQuery
 
 
+def error_summary(error: BaseException | str, limit: int = 500) -> str:
+    """The root cause of a stream error in one line.
+
+    Errors raised inside a micro-batch arrive wrapped in Python and JVM
+    tracebacks; the first line naming a Spark error class, or else the last
+    exception line, says what went wrong.
+    """
+    text = str(error)
+    lines = [line.strip() for line in text.splitlines() if line.strip()]
+    for line in lines:
+        match = re.search(r"\[[A-Z][A-Z0-9_.]+\].*", line)
+        if match:
+            return match.group(0)[:limit]
+    for line in reversed(lines):
+        if re.match(r"^[\w.]*(Error|Exception)\b", line):
+            return line[:limit]
+    return (lines[0] if lines else text)[:limit]
+
+
 class LayerError(RuntimeError):
     """A stream of a layer failed; the other streams were stopped."""
 
     def __init__(self, entity: str, cause: BaseException | str, outcome: Mapping[str, str]):
-        super().__init__(f"stream for entity '{entity}' failed: {cause}")
+        super().__init__(f"stream for entity '{entity}' failed: {error_summary(cause)}")
         self.entity = entity
         self.cause = cause
         self.outcome = dict(outcome)
@@ -50,7 +70,7 @@ def run_concurrently(
         except Exception as exc:  # a stream that cannot start fails the layer
             failed = (name, exc)
             outcomes[name].state = "failed"
-            outcomes[name].error = str(exc)
+            outcomes[name].error = error_summary(exc)
             break
     while failed is None and any(q.isActive for q in running.values()):
         for name, query in running.items():
@@ -69,7 +89,7 @@ def run_concurrently(
     for name, query in running.items():
         if name == (failed[0] if failed else None):
             outcomes[name].state = "failed"
-            outcomes[name].error = str(failed[1])
+            outcomes[name].error = error_summary(failed[1])
         elif query.isActive:
             query.stop()
             outcomes[name].state = "stopped"

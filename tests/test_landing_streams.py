@@ -247,3 +247,17 @@ def test_replayed_silver_batch_counts_once(spark, layer):
     write_batch(refined, 0, spec, location)
     write_batch(refined, 0, spec, location)
     assert rows(tables.read_data(spark, spec.target_table), "customer_id", "customer_unique_id") == [("c1", "u1")]
+
+
+def test_error_summary_finds_the_root_cause():
+    from strata.streaming.runner import error_summary
+
+    # A shortened, made-up stream error wrapped in a Python traceback.
+    wrapped = (
+        "An exception was raised by the Python Proxy. Return Message: Traceback (most recent call last):\n"
+        '  File "x.py", line 1, in call\n'
+        "pyspark.errors.exceptions.captured.SparkRuntimeException: "
+        "[USER_RAISED_EXCEPTION] customer_state must be empty SQLSTATE: P0001\n"
+    )
+    assert error_summary(wrapped) == "[USER_RAISED_EXCEPTION] customer_state must be empty SQLSTATE: P0001"
+    assert error_summary("ValueError: bad\n") == "ValueError: bad"
