@@ -147,3 +147,22 @@ def test_published_columns(silver):
     assert people.columns == list(marts.CUSTOMER_COLUMNS)
     totals = marts.customer_order_totals(silver["customers"], silver["orders"], silver["order_items"])
     assert totals.columns == list(marts.ORDER_TOTAL_COLUMNS)
+
+
+def test_daily_order_counts_and_reconciliation(silver):
+    days = {r.order_date: (r.orders, r.order_rows, r.buyers) for r in reports.daily_order_counts(silver["orders"]).collect()}
+    # o9 counts here although all its items failed: this report skips the item join.
+    assert days == {
+        dt.date(2024, 1, 1): (2, 2, 2),
+        dt.date(2024, 2, 1): (1, 1, 1),
+        dt.date(2024, 3, 1): (1, 1, 1),
+        dt.date(2024, 3, 2): (1, 1, 1),
+    }
+    s, i, p, c = silver["orders"], silver["order_items"], silver["products"], silver["customers"]
+    rec = {r.mart_name: (r.mart_rows, r.total_revenue, r.total_orders) for r in reports.mart_reconciliation(
+        marts.sales_summary(s, i), marts.product_performance(i, p, s), marts.repeat_customers(c, s, i)).collect()}
+    assert rec == {
+        "gold_sales_summary": (3, 72.01, 4),
+        "gold_product_performance": (4, 65.01, 5),
+        "gold_repeat_customers": (3, 72.01, 4),
+    }
