@@ -102,3 +102,17 @@ def test_strip_spaces_keeps_tabs_and_case(spark):
     assert one(spark, strip_spaces, " ab ") == "ab"
     assert one(spark, strip_spaces, "ab\t") == "ab\t"
     assert one(spark, strip_spaces, "AB") == "AB"
+
+
+def test_loyalty_labels(spark):
+    from strata.functions.loyalty import lifespan_days, loyalty_segment, repeat_flag
+
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,)], "n long")
+    got = [(r.seg, r.rep) for r in df.select(loyalty_segment("n").alias("seg"), repeat_flag("n").alias("rep")).collect()]
+    assert got == [
+        ("One-Time", False), ("Occasional", True), ("Occasional", True), ("Loyal", True), ("Loyal", True),
+    ]
+    days = spark.createDataFrame([("2024-01-01", "2024-02-01"), (None, None)], "a string, b string").select(
+        lifespan_days(F.to_date("a"), F.to_date("b")).alias("d")
+    )
+    assert [r.d for r in days.collect()] == [31, None]
