@@ -66,6 +66,7 @@ def test_increment_rerun_new_column_and_silver(spark, layer):
     assert tables.read_data(spark, table).count() == 2
     run_bronze_layer(spark, cfg, wh)
     assert tables.read_data(spark, table).count() == 2
+    run_silver_layer(spark, cfg, wh)
     write(
         f"{files}/d2.csv",
         customers_csv("BB,c3,u1,Alpha,01234", "BB,,u4,Beta,",
@@ -79,7 +80,9 @@ def test_increment_rerun_new_column_and_silver(spark, layer):
     )
     run_silver_layer(spark, cfg, wh)
     silver = tables.read_data(spark, f"{layer['ns']}.silver_customers")
-    assert rows(silver, "customer_id", "customer_unique_id") == sorted([("c1", "u1"), ("c2", "u2"), ("c3", "u1")], key=repr)
+    assert rows(silver, "customer_id", "customer_unique_id", "customer_zip_code_prefix") == sorted(
+        [("c1", "u1", None), ("c2", "u2", None), ("c3", "u1", "01234")], key=repr
+    )
     run_silver_layer(spark, cfg, wh)
     assert silver.count() == 3
 
