@@ -39,15 +39,39 @@ def drop_tables(spark: SparkSession, names: list[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
 
 
+def _has_batches(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return False
+    return any(s.getPath().getName().startswith(f"{BATCH_COLUMN}=") for s in fs.listStatus(path))
+
+
 def create_batch_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Create an append table partitioned by stream batch, if absent."""
+    """Create an append table partitioned by stream batch, if absent.
+
+    When the location already holds batches (the table was written by an
+    earlier process whose catalog is gone), its columns are merged from the
+    existing files and its partitions are registered again, so the rows and
+    columns of earlier runs stay visible.
+    """
     if table_exists(spark, name):
         return
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    fields = list(schema.fields)
+    existing = _has_batches(spark, location)
+    if existing:
+        found = spark.read.option("mergeSchema", "true").parquet(location).schema
+        names = {f.name for f in fields}
+        fields = [f for f in found.fields if f.name != BATCH_COLUMN and f.name not in names] + fields
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}, `{BATCH_COLUMN}` BIGINT) "
         f"USING parquet PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{location}'"
     )
+    if existing:
+        spark.catalog.recoverPartitions(name)
 
 
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:

@@ -264,3 +264,22 @@ def test_error_summary_finds_the_root_cause():
     )
     assert error_summary(wrapped) == "[USER_RAISED_EXCEPTION] customer_state must be empty SQLSTATE: P0001"
     assert error_summary("ValueError: bad\n") == "ValueError: bad"
+
+
+def test_tables_come_back_after_the_catalog_forgets_them(spark, layer):
+    cfg, wh, files = layer["config"], layer["warehouse"], layer["files"]
+    table = f"{layer['ns']}.bronze_customers"
+    write(
+        f"{files}/d1.csv",
+        customers_csv("c1,u1,Alpha,AA,01234", header="customer_id,customer_unique_id,customer_city,customer_state,"
+                      "customer_zip_code_prefix"),
+        mtime=1_700_000_000,
+    )
+    run_bronze_layer(spark, cfg, wh)
+    # A new process with an in-memory catalog starts without the table entry;
+    # the table is external, so dropping the entry keeps its files.
+    tables.drop_tables(spark, [table])
+    write(f"{files}/d2.csv", customers_csv("c2,u2,Beta,BB"), mtime=1_700_086_400)
+    run_bronze_layer(spark, cfg, wh)
+    bronze = tables.read_data(spark, table)
+    assert rows(bronze, "customer_id", "customer_zip_code_prefix") == sorted([("c1", "01234"), ("c2", None)], key=repr)
