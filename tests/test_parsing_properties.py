@@ -79,3 +79,24 @@ def test_purchase_time_follows_the_rule(spark, texts):
         want = python_time(text)
         got = row.t
         assert (None if want is None else want.strftime("%Y-%m-%d %H:%M:%S.%f")) == got, text
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pairs=st.lists(
+        st.tuples(st.integers(min_value=-10**12, max_value=10**12), st.integers(min_value=0, max_value=10**6)),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_divide_money_equals_decimal_half_up(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from strata.functions.numbers import divide_money
+
+    rows = [(Decimal(c) / 100, n) for c, n in pairs]
+    df = spark.createDataFrame(rows, "t decimal(38,2), n long")
+    got = [r.q for r in df.select(divide_money("t", "n").alias("q")).collect()]
+    for (total, n), value in zip(rows, got):
+        want = None if n == 0 else (total / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert value == want, (total, n)
