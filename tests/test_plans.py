@@ -52,3 +52,31 @@ def test_global_rank_windows_are_partitioned(silver):
     assert any("], [_rank_bucket#" in line for line in windows)
     # Only the per-range totals (one row per value range) are ranked as a whole.
     assert unpartitioned and all("sum(_t#" in line for line in unpartitioned)
+
+
+def scan_schemas(df):
+    import re
+
+    return re.findall(r"ReadSchema: (struct<[^>]*>)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_scans_read_only_needed_columns(spark, data_root):
+    from strata import jobs
+
+    source = f"{data_root}/sf0.001"
+    assert scan_schemas(jobs.price_coercion(spark, source)) == ["struct<price:string>"]
+    orders = scan_schemas(jobs.null_key_counts(spark, source))
+    assert "struct<order_id:string,customer_id:string,order_status:string,order_purchase_timestamp:string>" in orders
+    assert all("landed_at" not in s and "source_file" not in s for s in orders)
+
+
+def test_filters_reach_the_scan(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from strata.plans.refine import refine_entity
+
+    orders = spark.read.parquet(f"{data_root}/sf0.001/landed_orders.parquet").select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp"
+    )
+    text = refine_entity("orders", orders).filter(F.col("order_id") == "x")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(order_id)" in text
