@@ -63,9 +63,15 @@ def purchase_year(c: Column | str) -> Column:
     return F.when(parse_purchase_time(text).isNotNull(), F.substring(text, 1, 4).cast("int"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts: Column | str) -> Column:
-    """Calendar date of a TIMESTAMP in UTC, independent of the session time zone."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    """Calendar date of a TIMESTAMP in UTC, from its epoch microseconds, so no
+    time zone (and no daylight-saving fold) takes part."""
+    micros = F.unix_micros(_col(ts))
+    whole_days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(whole_days.cast("int"))
 
 
 def month_label(d: Column | str) -> Column:

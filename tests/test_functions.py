@@ -116,3 +116,16 @@ def test_loyalty_labels(spark):
         lifespan_days(F.to_date("a"), F.to_date("b")).alias("d")
     )
     assert [r.d for r in days.collect()] == [31, None]
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    from strata.functions.times import utc_date
+
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # 00:30 and 23:30 UTC, one instant before 1970, and the autumn fold hour in Berlin.
+        df = spark.createDataFrame([(1704069000,), (1704151800,), (-1800,), (1730597400,), (1730601000,)], "e long")
+        got = [str(r.d) for r in df.select(utc_date(F.timestamp_seconds("e")).alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024-01-01", "2024-01-01", "1969-12-31", "2024-11-03", "2024-11-03"]
