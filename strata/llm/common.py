@@ -50,3 +50,15 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> D
 
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class).drop("_n")
+
+
+# Rows of a few numbers each that a broadcast may hold: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_or_shuffled(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if counting shows at most ``rows``; else for a plain join.
+
+    For narrow tables that are already written out, so that the count is cheap.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
