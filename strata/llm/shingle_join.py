@@ -277,7 +277,11 @@ def group_similar(
     # Only bands that hold different sets matter; each set links to the band's smallest.
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     maybe = banded.join(shared, "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    candidates = connected_components(maybe)
+    # A set has at most one such link per band; tying those ends to their smallest keeps
+    # the same groups with hardly more links than sets.
+    ends = maybe.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("ends"))
+    tied = ends.select(F.explode(F.array_append("ends", F.col("a"))).alias("a"), F.col("ends")[0].alias("b"))
+    candidates = connected_components(tied)
 
     chosen = sketched.where("n > 0").groupBy("id").agg(F.min("_key").alias("_key")).join(
         candidates, F.col("id") == F.col("node")
