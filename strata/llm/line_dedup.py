@@ -97,7 +97,7 @@ def _segment_bounds(length: Column, number: int, edits: int) -> tuple[Column, Co
     ).otherwise(0)
 
 
-def segments(lines: DataFrame, edits: int, *keep: str) -> DataFrame:
+def segments(lines: DataFrame, edits: int, *keep: str | Column) -> DataFrame:
     """Index entries of each line: ``key`` for its own segments, beside ``keep``."""
     keys = []
     for number in range(edits + 1):
@@ -106,7 +106,7 @@ def segments(lines: DataFrame, edits: int, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(F.array(*keys)).alias("key"))
 
 
-def probes(lines: DataFrame, edits: int, *keep: str) -> DataFrame:
+def probes(lines: DataFrame, edits: int, *keep: str | Column) -> DataFrame:
     """Every ``key`` under which a partner no longer than the line may be indexed."""
     keys = []
     for shorter in range(edits + 1):
@@ -121,6 +121,29 @@ def probes(lines: DataFrame, edits: int, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(F.array_distinct(F.array(*keys))).alias("key"))
 
 
+def _parities(line: Column) -> Column:
+    """For the line's characters and its character pairs, hashed to 64 classes each: a bit
+    per class, set if the class occurs an odd number of times."""
+
+    def odd(items: Column) -> Column:
+        bits = F.transform(items, lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(c), F.lit(64))))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda done, bit: done.bitwiseXOR(bit))
+
+    def both(chars: Column) -> Column:
+        pairs = F.transform(chars, lambda c, i: F.concat(c, F.coalesce(F.get(chars, i + 1), F.lit(""))))
+        return F.struct(odd(chars).alias("chars"), odd(pairs).alias("pairs"))
+
+    return _let(F.split(line, ""), both)
+
+
+def _may_be_near(a: str, b: str, edits: int) -> Column:
+    """False only if the parities of two lines rule out so few edits: one edit touches at
+    most two characters and four character pairs."""
+    chars = F.bit_count(F.col(f"{a}.chars").bitwiseXOR(F.col(f"{b}.chars")))
+    pairs = F.bit_count(F.col(f"{a}.pairs").bitwiseXOR(F.col(f"{b}.pairs")))
+    return (chars <= 2 * edits) & (pairs <= 4 * edits)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
@@ -143,12 +166,13 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     # Lines of one segment that are in different groups so far meet each other as well.
     placed = texts.join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "line", "size", F.coalesce("component", "id").alias("group")
+        "id", "line", "size", F.coalesce("component", "id").alias("group"), _parities(F.col("line")).alias("odd")
     )
     placed = stash(placed, "line-groups")
-    own = segments(placed, edits, F.col("id").alias("b"), F.col("group").alias("group_b"))
-    other = probes(placed, edits, F.col("id").alias("a"), F.col("group").alias("group_a"))
-    rest = other.join(own, "key").where("group_a != group_b").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+    own = segments(placed, edits, F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("odd").alias("odd_b"))
+    other = probes(placed, edits, F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("odd").alias("odd_a"))
+    rest = other.join(own, (other["key"] == own["key"]) & (F.col("group_a") != F.col("group_b")) & _may_be_near("odd_a", "odd_b", edits))
+    rest = rest.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
     return connected_components(links.unionByName(_verified(rest, texts, edits)))
 
 
