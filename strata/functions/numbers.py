@@ -21,8 +21,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinity spellings that a numeric cast accepts.
 SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
 
-# Money is held as DECIMAL(18, 2): exact cents, up to 10^16 currency units.
-MONEY_TYPE = "decimal(18,2)"
+# Money is held as DECIMAL(28, 2): exact cents, up to 10^26 currency units, with
+# room for sums.
+MONEY_TYPE = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -81,22 +82,11 @@ def divide_money(total: Column | str, count: Column | str) -> Column:
     round at six places and could tip a value just below a half cent over it.
     NULL when ``count`` is 0 or NULL.
     """
-    cents = (_col(total) * 100).cast("long")
-    n = _col(count).cast("long")
-    whole = (F.lit(2) * F.abs(cents) + n).cast("long")
-    quotient = F.when(n > 0, F.signum(cents).cast("long") * _int_div(whole, F.lit(2) * n))
-    return (quotient.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
-
-
-def _int_div(a: Column, b: Column) -> Column:
-    """Integer division of two non-negative LONG columns (b > 0), exactly.
-
-    ``a - a % b`` is a multiple of ``b``, so the decimal division is exact.
-    """
-    multiple = (a - a % b).cast("decimal(38,0)")
-    return (multiple / b.cast("decimal(38,0)")).cast("long")
-
-
-def mean_money(c: Column | str) -> Column:
-    """Aggregate: mean of the non-NULL cent amounts, rounded half-up exactly."""
-    return divide_money(F.sum(_col(c)), F.count(_col(c)))
+    cents = (_col(total).cast("decimal(36,2)") * 100).cast("decimal(36,0)")
+    n = _col(count).cast("decimal(19,0)")
+    twice = (n * 2).cast("decimal(20,0)")
+    whole = (F.abs(cents) * 2 + n).cast("decimal(37,0)")
+    # Without its remainder the sum is a multiple, so the division is exact.
+    quotient = ((whole - whole % twice).cast("decimal(37,0)") / twice).cast("decimal(36,0)")
+    signed = F.when(cents < 0, -quotient).otherwise(quotient)
+    return F.when(n > 0, (signed / 100).cast("decimal(38,2)"))

@@ -60,7 +60,8 @@ def orders_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landed_column_history(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {e: landed(spark, source_dir, e) for e in ENTITIES}
-    return profile.landed_column_history(frames, ENTITY_COLUMNS)
+    columns = {e: [c for c in f.columns if c not in ("source_file", "landed_at")] for e, f in frames.items()}
+    return profile.landed_column_history(frames, columns)
 
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import column_to_cents
 from ..retail import EXCLUDED_STATUSES
-from .broadcast import broadcast_if_small
 
 
 def is_valid_order(status: Column, purchase_time: Column) -> Column:
@@ -58,15 +57,15 @@ def product_lines(items: DataFrame, products: DataFrame, orders: DataFrame) -> D
     row of equal order_id.
 
     Items meet valid order ids first (a balanced join on order_id).  The
-    product join that follows is where a hot product concentrates: the
-    catalog side is broadcast when a bounded count proves it small, and
-    otherwise adaptive execution splits the skewed partition at run time.
+    product join that follows is where a hot product concentrates: adaptive
+    execution broadcasts the catalog if its measured size allows, and otherwise
+    splits the skewed partition at run time.
     """
     valid_ids = valid_orders(orders).select("order_id")
     lines = items.select(
         "order_id", "order_item_id", "product_id", "price", "freight_value"
     ).join(valid_ids, "order_id", "inner")
-    catalog = broadcast_if_small(products.select("product_id", "product_category_name"))
+    catalog = products.select("product_id", "product_category_name")
     return lines.join(catalog, "product_id", "inner").select(
         "order_id",
         "order_item_id",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.loyalty import lifespan_days, loyalty_segment
 from ..functions.numbers import cents_to_double, divide_money, to_cents
 from ..functions.times import month_label, purchase_date, utc_date
-from ..operators.broadcast import broadcast_if_small
 from ..operators.joins import order_weights, priced_items, valid_orders
 from ..operators.ranking import rank_desc
 from ..session import materialize
@@ -73,7 +72,7 @@ def _weighted_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Products, units, orders, revenue and gross per exact category text,
     ranked by revenue (NULL revenue last, ties share a rank)."""
-    catalog = broadcast_if_small(marts.catalog_rows(products))
+    catalog = marts.catalog_rows(products)
     lines = _weighted_lines(items, orders).join(catalog, "product_id", "inner")
     weight = F.col("order_rows") * F.col("product_rows")
     per_category = lines.groupBy("product_category_name").agg(

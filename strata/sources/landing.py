@@ -39,6 +39,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Quotes inside quoted fields are doubled; a backslash is ordinary text.
+    "escape": '"',
     "encoding": "UTF-8",
 }
 
@@ -165,9 +167,9 @@ def landed_rows(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[Dat
         columns: list[str] = []
         options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
         for header, files in groups.items():
-            for c in header:
-                if c not in columns:
-                    columns.append(c)
+            # Names that differ only in case are one column, as everywhere in Spark.
+            seen = {c.lower() for c in columns}
+            columns += [c for c in header if c.lower() not in seen]
             # One row per file of the group: bounded by the files per call.
             heads_of_group = spark.createDataFrame(files, f"`{SOURCE_FILE}` STRING, _head_pos BIGINT")
             body = lines.join(F.broadcast(heads_of_group), SOURCE_FILE).filter(

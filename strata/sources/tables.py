@@ -7,6 +7,8 @@ replayed batch replaces its own partition instead of adding rows twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,8 +31,19 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace a table's rows and schema with ``df``; create it when absent."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Replace a table's rows and schema with ``df``; create it when absent.
+
+    The new version is written to a folder of its own, and the catalog points to
+    it only once it is complete: a write that fails leaves the old version
+    readable, and files of an earlier process are never in the way.
+    """
+    spark = df.sparkSession
+    namespace, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    location = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    spark.catalog.createTable(name, location, source="parquet")
 
 
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
@@ -74,6 +87,19 @@ def create_batch_table(spark: SparkSession, name: str, schema: StructType, locat
         spark.catalog.recoverPartitions(name)
 
 
+def register_existing(spark: SparkSession, name: str, location: str) -> None:
+    """Name an append table that an earlier process wrote, if this one's catalog
+    doesn't know it; does nothing where there is none."""
+    if not table_exists(spark, name) and _has_batches(spark, location):
+        create_batch_table(spark, name, StructType([]), location)
+
+
+def missing_fields(spark: SparkSession, name: str, schema: StructType) -> list:
+    """Fields of ``schema`` that a table lacks; names differing in case are the same."""
+    known = {f.name.lower() for f in data_schema(spark, name).fields}
+    return [f for f in schema.fields if f.name.lower() not in known]
+
+
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """A table as the catalog holds it now.
 
@@ -107,8 +133,8 @@ def overwrite_batch(df: DataFrame, name: str, batch_id: int) -> None:
     """
     spark = df.sparkSession
     target = data_schema(spark, name)
-    present = set(df.columns)
-    extra = present - set(target.fieldNames())
+    present = {c.lower() for c in df.columns}
+    extra = present - {f.lower() for f in target.fieldNames()}
     if extra:
         raise ValueError(f"{name} lacks columns {sorted(extra)}; add them first")
     view = f"_strata_batch_{abs(hash((name, batch_id)))}"
@@ -116,7 +142,7 @@ def overwrite_batch(df: DataFrame, name: str, batch_id: int) -> None:
 
     aligned = df.select(
         *[
-            (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
+            (F.col(f"`{f.name}`") if f.name.lower() in present else F.lit(None))
             .cast(f.dataType)
             .alias(f.name)
             for f in target.fields

@@ -32,9 +32,9 @@ from ..sources.landing import SOURCE_FILE, landed_rows
 from .checkpoints import refuse_fresh_checkpoint_over_data
 
 # How old a landed file may be, relative to the newest file seen, and still
-# be picked up.  Landing folders may receive back-dated copies, so the window
-# is wide.
-MAX_FILE_AGE = "3650d"
+# be picked up.  Copies and archive extracts keep old times, down to 1970, so
+# the window is longer than any file's age can be.
+MAX_FILE_AGE = "73000d"
 
 # The fixed schema of the binaryFile source; only path is selected, so file
 # contents are never read by the stream.
@@ -61,8 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location:
         )
         if not tables.table_exists(spark, spec.target_table):
             tables.create_batch_table(spark, spec.target_table, schema, location)
-        known = set(tables.data_schema(spark, spec.target_table).fieldNames())
-        tables.add_columns(spark, spec.target_table, [f for f in schema.fields if f.name not in known])
+        tables.add_columns(spark, spec.target_table, tables.missing_fields(spark, spec.target_table, schema))
         tables.overwrite_batch(rows, spec.target_table, batch_id)
 
 
@@ -93,6 +92,7 @@ def stream_session(spark: SparkSession) -> SparkSession:
 def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> StreamingQuery:
     """Start the ingestion stream of one entity; it stops once caught up."""
     location = table_location(spec, warehouse)
+    tables.register_existing(spark, spec.target_table, location)
     refuse_fresh_checkpoint_over_data(spark, spec.checkpoint, spec.target_table)
     files = (
         stream_session(spark)

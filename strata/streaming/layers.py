@@ -31,6 +31,14 @@ def _ensure_namespaces(spark: SparkSession, names: list[str], warehouse: str) ->
         tables.ensure_namespace(spark, ns, f"{warehouse.rstrip('/')}/{ns}")
 
 
+def _home(name: str, warehouse: str) -> tuple[str, str | None]:
+    """The namespace a table is in, and the namespace's folder."""
+    if "." not in name:
+        return "default", None
+    namespace = name.rsplit(".", 1)[0]
+    return namespace, f"{warehouse.rstrip('/')}/{namespace}"
+
+
 def run_bronze_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -> dict[str, StreamOutcome]:
     """Ingest every configured entity at once; wait for all."""
     _ensure_namespaces(spark, [e.target_table for e in config.bronze], warehouse)
@@ -42,6 +50,10 @@ def run_silver_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -
     """Check every rule set, then refine every configured entity at once."""
     _ensure_namespaces(spark, [e.target_table for e in config.silver], warehouse)
     for spec in config.silver:
+        # A catalog kept in memory starts empty in each process; the tables don't.
+        location = f"{warehouse.rstrip('/')}/{spec.source_table.replace('.', '/')}"
+        tables.ensure_namespace(spark, *_home(spec.source_table, warehouse))
+        tables.register_existing(spark, spec.source_table, location)
         check_spec(spark, spec)
     starters = {e.entity: (lambda e=e: start_silver(spark, e, warehouse)) for e in config.silver}
     return run_concurrently(starters)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql.streaming import StreamingQuery
 
 
-def error_summary(error: BaseException | str, limit: int = 500) -> str:
+def error_summary(error: BaseException | str, limit: int | None = None) -> str:
     """The root cause of a stream error in one line.
 
     Errors raised inside a micro-batch arrive wrapped in Python and JVM
