@@ -26,12 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that an earlier document has; documents of nothing else go entirely."""
     columns = [F.length("text").cast("long").alias("n_chars") if c == "n_chars" else F.col(c) for c in docs.columns]
-    left = line_dedup.remove_repeated_lines(docs.withColumn("_had", F.length("text") > 0))
+    left = line_dedup.remove_repeated_lines(docs.withColumn("_had", F.coalesce(F.length("text") > 0, F.lit(False))))
     return left.where("NOT _had OR length(text) > 0").select(*columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near copies."""
+    """Keep one document, that of the smallest id, of each group of near copies.
+
+    Rows that repeat an id are one document and stay or go together.
+    """
     groups = shingle_join.group_similar(docs)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
