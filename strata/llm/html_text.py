@@ -22,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stash
+from .common import small_or_shuffled, stash
 
 # A host needs so many pages before equal text marks a slot as fixed.
 MIN_PAGES = 3
+# Templates, one row of a few slot names per host, are broadcast up to this many.
+HOSTS = 200_000
 
 CONTAINERS = frozenset(
     "article aside blockquote body details dialog div dl figure footer form head header main menu nav ol section table ul".split()
@@ -133,17 +135,17 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_col
         return pa.array([page_blocks(p) for p in column.to_pylist()], pa.list_(kind))
 
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    read = stash(
-        pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), host.alias("host"), parse(F.col(html_column)).alias("blocks")),
-        "page-blocks",
+    # What lies beside the article by its path is left behind at once.
+    parsed = pages.select(
+        F.col(key).alias("_key"), F.col(url).alias("_url"), host.alias("host"), parse(F.col(html_column)).alias("blocks")
     )
+    read = stash(parsed.withColumn("blocks", F.filter("blocks", lambda b: ~b["aside"])), "page-blocks")
 
     # Per host and slot: on which pages it occurs (as one hash), and whether its text changes.
     page = F.xxhash64("_key", "_url")
     slots = (
-        read.where("NOT exists(blocks, b -> b.article AND NOT b.aside)")
+        read.where("NOT exists(blocks, b -> b.article)")
         .select("host", page.alias("page"), F.explode("blocks").alias("b"))
-        .where("NOT b.aside")
         .groupBy("host", "page", "b.slot")
         .agg(F.sum(F.length("b.text")).alias("chars"), F.bit_xor(F.xxhash64("b.text")).alias("content"))
         .groupBy("host", "slot")
@@ -157,9 +159,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_col
     )
     classes = slots.groupBy("host", "class").agg(F.sum("chars").alias("chars"), F.collect_set("slot").alias("slots"))
     template = classes.groupBy("host").agg(F.max_by("slots", F.struct("chars", "class")).alias("main_slots"))
+    template = small_or_shuffled(stash(template, "page-templates"), HOSTS)
 
-    own = F.filter("blocks", lambda b: b["article"] & ~b["aside"])
-    changing = F.filter("blocks", lambda b: ~b["aside"] & F.array_contains("main_slots", b["slot"]))
+    own = F.filter("blocks", lambda b: b["article"])
+    changing = F.filter("blocks", lambda b: F.array_contains("main_slots", b["slot"]))
     chosen = F.when(F.size(own) > 0, own).otherwise(F.coalesce(changing, F.array().cast(f"array<{block}>")))
     return read.join(template, "host", "left").select(
         F.col("_key").alias(key),
