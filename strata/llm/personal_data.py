@@ -237,13 +237,13 @@ def train(texts: list[str], epochs: int = 6) -> SegmentModel:
 
 def fit(docs: DataFrame, sample: int = 300, max_chars: int = 5_000) -> SegmentModel:
     """Train on ``sample`` documents that hold digits or at-signs, none over ``max_chars``."""
-    rows = (
-        docs.select("doc_id", F.col("text").cast("string").alias("text"))
-        .where(F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-        .limit(sample)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(
+        F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars)
     )
-    return train([row.text for row in rows.collect()])
+    # Ids first: every task then offers a few numbers, not whole texts.
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = texts.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").collect()
+    return train([row.text for row in sorted(rows, key=lambda r: (str(r.doc_id), r.text))])
 
 
 def find_spans(text: str | None, model: SegmentModel) -> tuple[list[Span], list[Span]]:
