@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import landing_profile as profile
-from .plans import trips
-from .retail import ENTITIES, ENTITY_COLUMNS
+from .plans import order_reports, trips
+from .retail import ENTITIES
 from .session import new_run_dir
 
 # Columns the quality rules test, per entity.
@@ -58,6 +58,14 @@ def orders_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.orders_late_arrivals(landed(spark, source_dir, "orders"))
 
 
+def latest_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.latest_order_status(landed(spark, source_dir, "orders"))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.delivery_lateness(landed(spark, source_dir, "orders"))
+
+
 def landed_column_history(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {e: landed(spark, source_dir, e) for e in ENTITIES}
     columns = {e: [c for c in f.columns if c not in ("source_file", "landed_at")] for e, f in frames.items()}
