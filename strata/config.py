@@ -45,6 +45,8 @@ class BronzeEntity:
     target_table: str
     checkpoint: str
     max_files_per_trigger: int = 1000
+    # Whether quoted fields may hold line breaks; such files are not split.
+    multi_line: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ class SilverEntity:
     checkpoint: str
     rules: tuple[tuple[str, str], ...] = ()
     cleaning: tuple[tuple[str, str], ...] = ()
+    max_files_per_trigger: int = 1000
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,13 @@ def _require(entry: Mapping[str, Any], key: str, where: str) -> str:
     return value
 
 
+def _flag(entry: Mapping[str, Any], key: str, where: str) -> bool:
+    value = entry.get(key, False)
+    if not isinstance(value, bool):
+        raise ConfigError(f"{where}: '{key}' must be true or false")
+    return value
+
+
 def _ordered_pairs(value: Any, where: str) -> tuple[tuple[str, str], ...]:
     if value is None:
         return ()
@@ -104,6 +114,7 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
                 target_table=_require(entry, "target_table", where),
                 checkpoint=_require(entry, "checkpoint", where),
                 max_files_per_trigger=int(entry.get("max_files_per_trigger", 1000)),
+                multi_line=_flag(entry, "multi_line", where),
             )
         )
     silver = []
@@ -123,6 +134,7 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
                 checkpoint=_require(entry, "checkpoint", where),
                 rules=_ordered_pairs(entry.get("data_quality_filters"), f"{where}.data_quality_filters"),
                 cleaning=cleaning,
+                max_files_per_trigger=int(entry.get("max_files_per_trigger", 1000)),
             )
         )
     checkpoints = [e.checkpoint for e in bronze] + [e.checkpoint for e in silver]

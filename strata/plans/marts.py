@@ -174,7 +174,7 @@ def product_performance(
     ranked = rank_desc(
         totals, "total_revenue", "revenue_rank_in_category", partition_by=["product_category_name"]
     )
-    ranked = rank_desc(ranked, "total_revenue", "overall_revenue_rank").select(*PRODUCT_COLUMNS)
+    ranked = rank_desc(ranked, "total_revenue", "overall_revenue_rank", among=totals).select(*PRODUCT_COLUMNS)
     if not sort:
         return ranked
     return ranked.orderBy(F.col("total_revenue").desc_nulls_last(), "product_id", "product_category_name")

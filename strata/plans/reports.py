@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.loyalty import lifespan_days, loyalty_segment
 from ..functions.numbers import cents_to_double, divide_money, to_cents
 from ..functions.times import month_label, purchase_date, utc_date
-from ..operators.joins import order_weights, priced_items, valid_orders
+from ..operators.joins import valid_orders
 from ..operators.ranking import rank_desc
 from ..session import materialize
 from . import marts
@@ -65,25 +65,26 @@ def sales_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return _published_sales(_sales_figures(marts.sales_lines(orders, items).groupBy()), [])
 
 
-def _weighted_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    return priced_items(items).join(order_weights(orders), "order_id", "inner")
-
-
 def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Products, units, orders, revenue and gross per exact category text,
-    ranked by revenue (NULL revenue last, ties share a rank)."""
-    catalog = marts.catalog_rows(products)
-    lines = _weighted_lines(items, orders).join(catalog, "product_id", "inner")
-    weight = F.col("order_rows") * F.col("product_rows")
-    per_category = lines.groupBy("product_category_name").agg(
-        F.count_distinct("product_id").alias("products"),
-        F.sum(F.when(F.col("order_item_id").isNotNull(), weight).otherwise(0)).cast("long").alias(
-            "total_units_sold"
-        ),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum(F.col("price_cents") * weight).alias("revenue_cents"),
-        F.sum(F.col("gross_cents") * weight).alias("gross_cents"),
+    ranked by revenue (NULL revenue last, ties share a rank).
+
+    Sums come from one row per product.  Orders are counted from their distinct
+    pairs with a category, as one may hold several products of it."""
+    sums = marts.product_category_totals(items, products, orders).groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("total_units_sold").alias("total_units_sold"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+        F.sum("gross_cents").alias("gross_cents"),
     )
+    sold = (
+        items.select("order_id", "product_id")
+        .join(valid_orders(orders).select("order_id"), "order_id", "left_semi")
+        .join(marts.catalog_rows(products), "product_id")
+        .select(F.col("product_category_name").alias("_category"), "order_id")
+    )
+    counts = sold.distinct().groupBy("_category").agg(F.count("order_id").alias("total_orders"))
+    per_category = sums.join(counts, F.col("product_category_name").eqNullSafe(F.col("_category")))
     published = materialize(
         per_category.select(
             "product_category_name",
@@ -194,7 +195,7 @@ def customer_lifespans(customers: DataFrame, orders: DataFrame, items: DataFrame
         last.alias("last_order_date"),
         lifespan_days(first, last).alias("customer_lifespan_days"),
         loyalty_segment("total_orders").alias("customer_segment"),
-    ).orderBy("customer_unique_id")
+    )
 
 
 def mart_reconciliation(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -249,15 +250,11 @@ def repeated_order_keys(orders: DataFrame) -> DataFrame:
         F.count_distinct("order_status").alias("statuses"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
-    return (
-        per_order.filter(F.col("order_rows") >= 2)
-        .select(
-            "order_id",
-            F.col("order_rows").cast("long").alias("order_rows"),
-            "statuses",
-            (F.col("order_rows") - F.col("distinct_rows")).cast("long").alias("identical_rows"),
-        )
-        .orderBy("order_id")
+    return per_order.filter(F.col("order_rows") >= 2).select(
+        "order_id",
+        F.col("order_rows").cast("long").alias("order_rows"),
+        "statuses",
+        (F.col("order_rows") - F.col("distinct_rows")).cast("long").alias("identical_rows"),
     )
 
 

@@ -1,47 +1,40 @@
 """Reading landed CSV files whose headers change over time.
 
 Landing files carry a header line, and the header is the only schema: later
-files may add columns, leave some out, or list them in another order.
-Spark's CSV reader binds columns by position within one read, so files are
-grouped by their exact header and each group is read with a schema made from
-that header.  The groups are then combined by column name, so every value
-lands under the name its own file gave it, and a column missing from a file
-is NULL for that file's rows.
-
-``landed_rows`` reads the files' text once: header lines are found from it
-(only one line per file reaches the driver, and callers bound how many files
-one call sees with ``maxFilesPerTrigger``), and every other line is parsed by
-the executors against its own file's header.
+files may add columns, leave some out, or list them in another order.  So
+``landed_rows`` splits every record into fields by position and takes each
+column from the place it has in the header of the record's own file.  A column
+missing from a file is NULL for that file's rows.
+
+Only header lines, one per file, reach the driver; callers bound how many files
+one call sees with ``maxFilesPerTrigger``.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 SOURCE_FILE = "_source_file"
+SOURCE_TIME = "_source_modified"
 
 # Characters Hadoop treats as glob syntax in a path; they are escaped so a
 # landed file name holding them is read literally.
 _GLOB_CHARS = set("[]{}*?\\")
 
-# Reader options: the header names the columns, every value stays text
-# exactly as written (white space kept), and empty fields are NULL.
+# Every value stays text exactly as written (white space kept), and empty
+# fields are NULL.
 CSV_OPTIONS = {
-    "header": "true",
-    "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     # Quotes inside quoted fields are doubled; a backslash is ordinary text.
     "escape": '"',
-    "encoding": "UTF-8",
 }
 
 
@@ -60,161 +53,88 @@ def decoded_file_path() -> F.Column:
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
-    """The first line of each file (None for an empty file).
-
-    One distributed text read: within a task, rows keep file order and
-    ``monotonically_increasing_id`` grows with it, so among the rows of the
-    split that starts at byte 0 the smallest id is the file's first line.
-    Only one line per file comes back to the driver.
-    """
-    lines = spark.read.text([escape_glob(p) for p in paths]).select(
-        "value",
-        decoded_file_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    heads = (
-        lines.filter(F.col("start") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "position").alias("line"))
-        .collect()
-    )
-    found = {_plain(r.path): r.line for r in heads}
-    out: dict[str, str | None] = {}
-    for path in paths:
-        line = found.get(_plain(path))
-        if line is not None:
-            line = line.lstrip("\ufeff").rstrip("\r")
-        out[path] = line if line else None
-    return out
-
-
-def _plain(path: str) -> str:
-    """A path without a ``scheme:`` prefix and with single slashes, for matching."""
-    scheme, sep, rest = path.partition(":")
-    if sep and "/" not in scheme:
-        path = rest
-    while "//" in path:
-        path = path.replace("//", "/")
-    return path
-
-
-def parse_header(line: str) -> tuple[str, ...]:
-    """Column names of a header line (CSV quoting honoured)."""
-    return tuple(next(csv.reader([line])))
+def parse_header(line: str) -> list[str]:
+    """Column names of a header line (CSV quoting honoured); a column without a
+    name is called ``_c`` and its position, as Spark does."""
+    names = next(csv.reader([line.lstrip("\ufeff").rstrip("\r")]), [])
+    return [name or f"_c{at}" for at, name in enumerate(names)]
 
 
-def group_by_header(headers: dict[str, str | None]) -> dict[tuple[str, ...], list[str]]:
-    """Files sharing exactly the same header, in their given order.
+def bind_columns(headers: Sequence[Sequence[str]]) -> tuple[list[str], list[list[int | None]]]:
+    """All columns in the order first seen, and for each header the position it
+    has each of them at.
 
-    Files without a header line (empty files) are left out: they hold no rows.
+    Names that differ only in case are one column, as everywhere in Spark; a
+    header that repeats a name gives the column its first position.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, line in headers.items():
-        if line is None:
-            continue
-        groups.setdefault(parse_header(line), []).append(path)
-    return groups
-
-
-def read_group(spark: SparkSession, columns: Sequence[str], paths: Iterable[str]) -> DataFrame:
-    """Rows of files sharing one header, all columns as text, plus the file."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    reader = spark.read.options(**CSV_OPTIONS).schema(schema)
-    df = reader.csv([escape_glob(p) for p in paths])
-    return df.select(*[F.col(f"`{c}`") for c in columns], decoded_file_path().alias(SOURCE_FILE))
-
-
-def _ddl(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{c.replace('`', '``')}` STRING" for c in columns)
+    columns: dict[str, str] = {}
+    for header in headers:
+        for name in header:
+            columns.setdefault(name.lower(), name)
+    places = []
+    for header in headers:
+        at: dict[str, int] = {}
+        for position, name in enumerate(header):
+            at.setdefault(name.lower(), position)
+        places.append([at.get(key) for key in columns])
+    return list(columns.values()), places
 
 
 @contextmanager
-def landed_rows(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[DataFrame | None, list[str]]]:
-    """Rows of landed CSV files bound by header name, reading the files once.
-
-    The files are read as text a single time and kept (memory, then disk)
-    for the duration of the block: each file's header line is found from
-    that text, and every other line is parsed with ``from_csv`` against its
-    own file's header.  Files sharing a header form one group; the groups are
-    combined by column name.  Yields the rows (None when no file has a
-    header) and the data columns in the order first seen.
+def landed_rows(
+    spark: SparkSession, paths: Sequence[str], multi_line: bool = False
+) -> Iterator[tuple[DataFrame | None, list[str]]]:
+    """Rows of landed CSV files bound by header name.
+
+    Yields the rows (None when no file has a header) and the data columns in the
+    order first seen.  Beside those, a row has its file (``SOURCE_FILE``) and the
+    file's modification time (``SOURCE_TIME``).
+
+    The files are read as text a single time and kept (memory, then disk) for the
+    duration of the block: header lines are found in that text, and every other
+    line is one record.  With ``multi_line``, quoted fields may hold line breaks,
+    which are read as ``\\n``; then the files are read a second time, each by one task.
     """
-    lines = (
-        spark.read.text([escape_glob(p) for p in paths])
-        .select(
-            "value",
-            decoded_file_path().alias(SOURCE_FILE),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    files = [escape_glob(p) for p in paths]
+    source = [decoded_file_path().alias(SOURCE_FILE), F.col("_metadata.file_modification_time").alias(SOURCE_TIME)]
+    lines = spark.read.text(files).select(
+        "value", *source, F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_pos")
     )
+    if not multi_line:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Within a task rows keep file order and their ids grow with it.
         heads = (
-            lines.filter(F.col("_start") == 0)
+            lines.filter((F.col("_start") == 0) & (F.col("value") != ""))
             .groupBy(SOURCE_FILE)
-            .agg(F.min_by("value", "_pos").alias("_header"), F.min("_pos").alias("_head_pos"))
+            .agg(F.min_by("value", "_pos").alias("header"), F.min("_pos").alias("at"))
+            .orderBy(SOURCE_FILE)
             .collect()
         )
-        groups: dict[tuple[str, ...], list[tuple[str, int]]] = {}
-        for head in heads:
-            text = head["_header"].lstrip("\ufeff").rstrip("\r")
-            if text:
-                groups.setdefault(parse_header(text), []).append((head[SOURCE_FILE], head["_head_pos"]))
-        frames = []
-        columns: list[str] = []
-        options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
-        for header, files in groups.items():
-            # Names that differ only in case are one column, as everywhere in Spark.
-            seen = {c.lower() for c in columns}
-            columns += [c for c in header if c.lower() not in seen]
-            # One row per file of the group: bounded by the files per call.
-            heads_of_group = spark.createDataFrame(files, f"`{SOURCE_FILE}` STRING, _head_pos BIGINT")
-            body = lines.join(F.broadcast(heads_of_group), SOURCE_FILE).filter(
-                (F.col("_pos") != F.col("_head_pos")) & (F.col("value") != "")
-            )
-            parsed = body.select(F.from_csv("value", _ddl(header), options).alias("_r"), SOURCE_FILE)
-            frames.append(parsed.select(*[F.col("_r").getField(c).alias(c) for c in header], SOURCE_FILE))
-        if not frames:
+        if not heads:
             yield None, []
             return
-        combined = frames[0]
-        for frame in frames[1:]:
-            combined = combined.unionByName(frame, allowMissingColumns=True)
-        yield combined, columns
+        headers = [parse_header(head["header"]) for head in heads]
+        columns, places = bind_columns(headers)
+        # One row per file: bounded by the files per call.
+        bound = spark.createDataFrame(
+            [(head[SOURCE_FILE], head["at"], at) for head, at in zip(heads, places, strict=True)],
+            f"`{SOURCE_FILE}` STRING, _head_pos BIGINT, _places ARRAY<INT>",
+        )
+        names = [f"_f{at}" for at in range(max(map(len, headers)))]
+        schema = ", ".join(f"{name} STRING" for name in names)
+        if multi_line:
+            reader = spark.read.options(**CSV_OPTIONS, header="true", multiLine="true").schema(schema)
+            records = reader.csv(files).select(F.array(*names).alias("_fields"), *source)
+            records = records.join(F.broadcast(bound), SOURCE_FILE)
+        else:
+            body = lines.join(F.broadcast(bound), SOURCE_FILE).filter(
+                (F.col("_pos") != F.col("_head_pos")) & (F.col("value") != "")
+            )
+            parsed = body.withColumn("_record", F.from_csv("value", schema, CSV_OPTIONS))
+            records = parsed.withColumn("_fields", F.array(*[F.col("_record")[name] for name in names]))
+        values = [F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns)]
+        yield records.select(*values, SOURCE_FILE, SOURCE_TIME), columns
     finally:
-        lines.unpersist()
-
-
-def read_landed_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame | None, list[str]]:
-    """Read landed CSV files with the CSV reader, one read per header group.
-
-    The header lines are found first (``first_lines``), so the files are read
-    twice; ``landed_rows`` reads them once and is what ingestion uses.
-    """
-    groups = group_by_header(first_lines(spark, paths))
-    frames = []
-    columns: list[str] = []
-    for header, files in groups.items():
-        for c in header:
-            if c not in columns:
-                columns.append(c)
-        frames.append(read_group(spark, header, files))
-    if not frames:
-        return None, []
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame, allowMissingColumns=True)
-    return combined, columns
-
-
-def listing(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its modification time (no content read)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "modificationTime", "length")
-    )
+        if not multi_line:
+            lines.unpersist()

@@ -5,10 +5,11 @@ read by the stream itself).  Spark's checkpoint records which files each
 micro-batch took, so a rerun picks up only files it has not seen and a run
 with no new file appends nothing.  In each micro-batch:
 
-1. the batch's files (at most ``max_files_per_trigger``) are read once as
-   text and every line is bound to its own file's header
+1. the batch's files (at most ``max_files_per_trigger``) are read and every
+   record is bound to its own file's header
    (``strata.sources.landing.landed_rows``), so values bind by name;
-2. the ingest time ``_bronze_ingest_ts`` and the source file are added;
+2. the ingest time ``_bronze_ingest_ts``, the source file and its modification
+   time are added;
 3. columns seen for the first time are added to the table (older rows read
    NULL), and the rows are written as the batch's own partition, replacing
    any earlier attempt of the same batch: a batch replayed after a failure
@@ -28,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from ..config import BronzeEntity
 from ..retail import INGEST_TS
 from ..sources import tables
-from ..sources.landing import SOURCE_FILE, landed_rows
+from ..sources.landing import SOURCE_FILE, SOURCE_TIME, landed_rows
 from .checkpoints import refuse_fresh_checkpoint_over_data
 
 # How old a landed file may be, relative to the newest file seen, and still
@@ -51,13 +52,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location:
     files = [r.path for r in batch.select("path").collect()]
     if not files:
         return
-    with landed_rows(spark, files) as (rows, columns):
+    with landed_rows(spark, files, spec.multi_line) as (rows, columns):
         if rows is None:
             return
         rows = rows.withColumn(INGEST_TS, F.current_timestamp())
         schema = StructType(
             [StructField(c, StringType(), True) for c in columns]
             + [StructField(INGEST_TS, TimestampType(), True), StructField(SOURCE_FILE, StringType(), True)]
+            + [StructField(SOURCE_TIME, TimestampType(), True)]
         )
         if not tables.table_exists(spark, spec.target_table):
             tables.create_batch_table(spark, spec.target_table, schema, location)

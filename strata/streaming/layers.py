@@ -60,7 +60,12 @@ def run_silver_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -
 
 
 def read_new_rows(
-    spark: SparkSession, source_table: str, checkpoint: str, sink_table: str, sink_location: str
+    spark: SparkSession,
+    source_table: str,
+    checkpoint: str,
+    sink_table: str,
+    sink_location: str,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Rows appended to ``source_table`` since this reader's previous run.
 
@@ -78,12 +83,12 @@ def read_new_rows(
         s = batch.sparkSession
         if not tables.table_exists(s, sink_table):
             tables.create_batch_table(s, sink_table, batch.schema, sink_location)
-        known = set(tables.data_schema(s, sink_table).fieldNames())
-        tables.add_columns(s, sink_table, [f for f in batch.schema.fields if f.name not in known])
+        tables.add_columns(s, sink_table, tables.missing_fields(s, sink_table, batch.schema))
         tables.overwrite_batch(batch, sink_table, batch_id)
 
     spark.catalog.refreshTable(source_table)
-    source = spark.readStream.table(source_table).drop(tables.BATCH_COLUMN)
+    appended = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).table(source_table)
+    source = appended.drop(tables.BATCH_COLUMN)
     query = (
         source.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)

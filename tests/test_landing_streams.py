@@ -3,6 +3,7 @@
 File names, ids and values are made up for the test.
 """
 
+import csv
 import os
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from strata.config import load_config
 from strata.retail import default_layer_config
 from strata.sources import tables
-from strata.sources.landing import read_landed_files
+from strata.sources.landing import landed_rows
 from strata.streaming.bronze import ingest_batch
 from strata.streaming.checkpoints import CheckpointError
 from strata.streaming.layers import read_new_rows, run_bronze_layer, run_silver_layer
@@ -46,12 +47,13 @@ def test_headers_bind_by_name_with_odd_file_names(spark, scratch):
     write(f"{base}/empty.csv", "")
     write(f"{base}/header_only.csv", "a,b\n")
     paths = [f"file:{base}/{n}" for n in sorted(os.listdir(base))]
-    df, columns = read_landed_files(spark, paths)
-    assert set(columns) == {"a", "b", "c"}
-    got = rows(df, "a", "b", "c")
-    assert got == sorted([("1", "x", None), ("2", "y", None), (None, "z", None), ("3", " w ", None)], key=repr)
-    files = {r["_source_file"].rsplit("/", 1)[1] for r in df.collect()}
-    assert files == {"a b.csv", "x[1].csv", "p%20+z.csv", "c.csv"}
+    for multi_line in (False, True):
+        with landed_rows(spark, paths, multi_line) as (df, columns):
+            assert set(columns) == {"a", "b", "c"}
+            got = rows(df, "a", "b", "c")
+            assert got == sorted([("1", "x", None), ("2", "y", None), (None, "z", None), ("3", " w ", None)], key=repr)
+            files = {r["_source_file"].rsplit("/", 1)[1] for r in df.collect()}
+            assert files == {"a b.csv", "x[1].csv", "p%20+z.csv", "c.csv"}
 
 
 def customers_csv(*lines, header="customer_id,customer_unique_id,customer_city,customer_state"):
@@ -217,9 +219,7 @@ def test_two_runs_give_the_same_marts_as_one(spark, scratch):
     assert day[3:8] == (130.02, 2.0, 22.0, 2, 5)
 
 
-def test_single_read_matches_the_csv_reader(spark, scratch):
-    from strata.sources.landing import landed_rows
-
+def test_short_rows_blank_lines_and_line_ends(spark, scratch):
     base = f"{scratch}/in"
     write(f"{base}/a b.csv", 'a,b\n1,x\n"2,5", y \n\n')
     write(f"{base}/x[1].csv", "b,a\ny,2\nshort\n")
@@ -228,12 +228,61 @@ def test_single_read_matches_the_csv_reader(spark, scratch):
     write(f"{base}/header_only.csv", "a,b\n")
     write(f"{base}/empty.csv", "")
     paths = [f"file:{base}/{n}" for n in sorted(os.listdir(base))]
-    by_reader, reader_columns = read_landed_files(spark, paths)
-    expected = rows(by_reader, "a", "b", "c", "_source_file")
-    with landed_rows(spark, paths) as (df, columns):
-        assert set(columns) == set(reader_columns)
-        assert rows(df, "a", "b", "c", "_source_file") == expected
-    assert ("2,5", " y ", None) in [r[:3] for r in expected]
+    expected = [("1", "x", None), ("2,5", " y ", None), ("2", "y", None), (None, "short", None), (None, "z", None), ("3", "w", None)]
+    for multi_line in (False, True):
+        with landed_rows(spark, paths, multi_line) as (df, columns):
+            assert set(columns) == {"a", "b", "c"}
+            assert rows(df, "a", "b", "c") == sorted(expected, key=repr)
+
+
+def test_text_comes_back_as_it_was_written(spark, scratch):
+    values = [
+        ("1", 'say "hi", you', "back\\slash"), ("2", '"', "\\"), ("3", "a,b", '\\"'), ("4", " padded ", "é ß 漢"),
+        ("5", '""', "tab\there"),
+    ]
+    broken = [("6", "two\nlines", 'and "a\r\nthird"'), ("7", "\n", "end")]
+    for name, written, multi_line in (("flat", values, False), ("flat", values, True), ("broken", values + broken, True)):
+        path = f"{scratch}/{name}.csv"
+        with open(path, "w", newline="", encoding="utf-8") as handle:
+            csv.writer(handle).writerows([("id", "a", "b"), *written])
+        with landed_rows(spark, [f"file:{path}"], multi_line) as (df, _):
+            # Line breaks inside a field are read as line feeds, whatever the file uses.
+            expected = [tuple(v.replace("\r\n", "\n") for v in row) for row in written]
+            assert rows(df, "id", "a", "b") == sorted(expected, key=repr)
+
+
+def test_many_headers_are_read_in_one_scan(spark, scratch):
+    for n in range(10):
+        write(f"{scratch}/in/{n}.csv", f"id,c{n}\n{n},x\n")
+    with landed_rows(spark, [f"file:{scratch}/in/{n}.csv" for n in range(10)]) as (df, columns):
+        assert len(columns) == 11
+        assert df.count() == 10
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation") == 1
+
+
+def test_a_backlog_is_refined_in_several_batches(spark, scratch):
+    ns = "b" + os.path.basename(scratch).replace("-", "_").lower()
+    raw = default_layer_config(f"{scratch}/landing", f"{scratch}/checkpoints", ns, ("customers",))
+    raw["bronze"]["customers"]["max_files_per_trigger"] = 1
+    raw["silver"]["customers"]["max_files_per_trigger"] = 1
+    for n in range(3):
+        write(f"{scratch}/landing/customers/d{n}.csv", customers_csv(f"c{n},u{n},Alpha,AA"), mtime=1_700_000_000 + n)
+    config = load_config(raw)
+    run_bronze_layer(spark, config, f"{scratch}/warehouse")
+    run_silver_layer(spark, config, f"{scratch}/warehouse")
+    silver = tables.fresh_table(spark, f"{ns}.silver_customers")
+    assert silver.count() == 3
+    assert silver.select(tables.BATCH_COLUMN).distinct().count() == 3
+
+
+def test_new_checkpoint_is_refused_after_the_catalog_forgot_the_table(spark, layer, scratch):
+    write(f"{layer['files']}/d1.csv", customers_csv("c1,u1,Alpha,AA"))
+    run_bronze_layer(spark, layer["config"], layer["warehouse"])
+    tables.drop_tables(spark, [f"{layer['ns']}.bronze_customers"])
+    raw = default_layer_config(f"{scratch}/landing", f"{scratch}/other_checkpoints", layer["ns"], ("customers",))
+    with pytest.raises(LayerError) as failure:
+        run_bronze_layer(spark, load_config(raw), layer["warehouse"])
+    assert isinstance(failure.value.cause, CheckpointError)
 
 
 def test_replayed_silver_batch_counts_once(spark, layer):
