@@ -44,12 +44,21 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
+SAMPLE_PARTS = 64
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each label, always the same ones, by hash of the key."""
+    """At most ``per_class`` rows of each label, always the same ones, by hash of the key.
+
+    Each of ``SAMPLE_PARTS`` parts of a label offers its first rows, so the task that
+    chooses among them reads a bounded number.
+    """
     from pyspark.sql import Window
 
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class).drop("_n")
+    for group in ([label, F.pmod(F.hash(key), F.lit(SAMPLE_PARTS))], [label]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+        rows = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class).drop("_n")
+    return rows
 
 
 # Rows of a few numbers each that a broadcast may hold: some tens of megabytes.
