@@ -17,9 +17,13 @@ from strata.llm.queries import tokenizer_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that can be told: null texts and texts without letters.
 
-    The languages are learned from the documents' own ``lang`` column.
+    The languages are learned from the documents' own ``lang`` column.  If it names none,
+    no language can be told, and every text with letters stays.
     """
-    found = language.identify(docs, language.fit(docs), "_language")
+    model = language.fit(docs)
+    if not model.names:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.identify(docs, model, "_language")
     return found.where(F.col("_language.language") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -99,13 +99,14 @@ def learn(rows: list[tuple[str | None, str]]) -> Languages:
     return Languages(names, np.log(counts / counts.sum(axis=0)) if names else counts)
 
 
-def fit(docs: DataFrame, per_language: int = 500, max_bytes: int = 20_000) -> Languages:
-    """Learn from at most ``per_language`` documents of each non-null ``lang``, none over ``max_bytes``."""
+def fit(docs: DataFrame, per_language: int = 500, max_chars: int = 20_000) -> Languages:
+    """Learn from the first ``max_chars`` characters of at most ``per_language`` documents of each non-null ``lang``."""
     known = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    known = known.where(F.col("lang").isNotNull() & (F.octet_length("text").between(1, max_bytes)))
+    known = known.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     # Ids first, so that only the chosen texts leave the scan; their number is bounded.
     chosen = sample_per_class(known.select("lang", "doc_id"), "lang", "doc_id", per_language)
     rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    rows = rows.withColumn("text", F.substring("text", 1, max_chars))
     return learn([(r["text"], r["lang"]) for r in rows.select("text", "lang").toArrow().to_pylist()])
 
 

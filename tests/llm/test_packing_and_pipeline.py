@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
-from strata.llm import packing
+from strata.llm import language, packing
 from strata.llm.queries import tokenizer_path
 
 
@@ -89,3 +89,13 @@ def test_stages(spark, scratch):
     empty = docs.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_texts_stay_without_known_languages(spark, scratch):
+    rows = [(1, "some words"), (2, "été"), (3, "слова"), (4, None), (5, ""), (6, "123 !")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()} == {1, 2, 3}
+    long = [(1, "the words of a long text " * 2000, "en"), (2, "les mots du texte " * 2000, "fr"), (3, "the words", None)]
+    docs = spark.createDataFrame(long, "doc_id long, text string, lang string")
+    assert language.fit(docs).names == ["en", "fr"]
+    assert corpus_pipeline.keep_known_languages(spark, docs, scratch).count() == 3
