@@ -271,7 +271,9 @@ def group_similar(
         return pa.array([s.tobytes() for s in sets], pa.binary())
 
     whole = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("string").alias("_text"))
-    sketched = stash(whole.select("_key", sketch("_text").alias("s")).select("_key", "s.*"), "shingle-sketches")
+    whole = whole.withColumn("_text_hash", F.xxhash64("_text"))
+    sketched = whole.select("_key", "_text_hash", sketch("_text").alias("s")).select("_key", "_text_hash", "s.*")
+    sketched = stash(sketched, "shingle-sketches")
 
     banded = sketched.select("id", F.explode("bands").alias("band"))
     # Only bands that hold different sets matter; each set links to the band's smallest.
@@ -283,10 +285,13 @@ def group_similar(
     tied = ends.select(F.explode(F.array_append("ends", F.col("a"))).alias("a"), F.col("ends")[0].alias("b"))
     candidates = connected_components(tied)
 
-    chosen = sketched.where("n > 0").groupBy("id").agg(F.min("_key").alias("_key")).join(
-        candidates, F.col("id") == F.col("node")
-    )
-    sets = whole.join(chosen.select("_key", "id", "component"), "_key").dropDuplicates(["id"])
+    # A set is read from one document that has it.  Keys may be null or stand for several
+    # texts, so the text's hash must match as well.
+    holder = F.min(F.struct(F.isnull("_key").alias("unnamed"), F.col("_key").alias("key"), F.col("_text_hash").alias("hash")))
+    chosen = sketched.where("n > 0").groupBy("id").agg(holder.alias("holder")).join(candidates, F.col("id") == F.col("node"))
+    chosen = chosen.select("id", "component", "holder.key", "holder.hash")
+    sets = whole.join(chosen, (F.col("_text_hash") == F.col("hash")) & F.col("_key").eqNullSafe(F.col("key")))
+    sets = sets.dropDuplicates(["id"])
     links = similar_sets(sets.select("id", "component", full_set("_text").alias("set")), percent)
     groups = connected_components(links)
 

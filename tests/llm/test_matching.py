@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import decontaminate, html_text, line_dedup, shingle_join, vector_dedup
@@ -79,6 +80,19 @@ def test_similar_documents(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_with_null_and_repeated_ids(spark):
+    base = " ".join(f"word{i}" for i in range(100))
+    copies = [f"{base} end{i}" for i in range(6)]
+    names = [shingle_join.signature(s)[0] for s in shingle_join.shingle_sets(pa.array(copies))]
+    copies = [text for _, text in sorted(zip(names, copies))]
+    other = " ".join(f"other{i}" for i in range(100))
+    for first in (None, 1):  # the id of the text that all others are compared with
+        rows = [(first, copies[0]), *((i + 10, text) for i, text in enumerate(copies[1:])), (1, other), (1, other + " end"), (3, other)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        groups = shingle_join.group_similar(docs).where("doc_id >= 10").collect()
+        assert [r.component_id for r in groups] == [first or 10] * 5
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(15, 16))
