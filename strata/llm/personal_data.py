@@ -80,14 +80,19 @@ def base_spans(text: str) -> list[Span]:
 
 
 def islands(text: str, taken: list[Span]) -> list[list[tuple[int, int]]]:
-    """Runs of units worth a look: close to a digit or at-sign, and in no base span."""
+    """Runs of units worth a look: close to a digit or at-sign, and in no base span.
+
+    A run ends only where no further digit or at-sign is near, so none cuts through a span.
+    """
     blocked = sorted((start, end) for _, start, end in taken)
-    runs: list[list[tuple[int, int]]] = []
-    reach = -1
+    windows: list[tuple[int, int]] = []
     for trigger in TRIGGER.finditer(text):
-        if trigger.start() < reach:
-            continue
-        begin, reach = max(0, reach, trigger.start() - 40), min(len(text), trigger.end() + 80)
+        begin, reach = max(0, trigger.start() - 40), min(len(text), trigger.end() + 80)
+        if windows and begin <= windows[-1][1]:
+            begin, _ = windows.pop()
+        windows.append((begin, reach))
+    runs: list[list[tuple[int, int]]] = []
+    for begin, reach in windows:
         run: list[tuple[int, int]] = []
         for unit in _UNIT.finditer(text, begin, reach):
             start, end = unit.span()
@@ -142,40 +147,36 @@ class SegmentModel:
     def __init__(self, weights: dict[str, float] | None = None):
         self.weights = weights or {}
 
-    def segments(self, text: str, units: list[tuple[int, int]]):
-        """Candidates as (first unit, unit after the last, kind, features, score)."""
+    def segments(self, text: str, units: list[tuple[int, int]], after: int):
+        """Candidates that end before unit ``after``, as (first unit, ``after``, kind, features, score)."""
         found = []
-        for first in range(len(units)):
-            for last in range(first, min(first + MAX_UNITS, len(units))):
-                for kind in KINDS:
-                    seen = features(text, kind, units[first][0], units[last][1])
-                    if seen:
-                        found.append((first, last + 1, kind, seen, sum(self.weights.get(f, -1.0) for f in seen)))
+        for first in range(max(0, after - MAX_UNITS), after):
+            for kind in KINDS:
+                seen = features(text, kind, units[first][0], units[after - 1][1])
+                if seen:
+                    found.append((first, after, kind, seen, sum(self.weights.get(f, -1.0) for f in seen)))
         return found
 
     def decode(self, text: str, units: list[tuple[int, int]]) -> list[Span]:
         """The best-scoring set of segments that don't overlap; gaps score zero."""
-        best = [(0.0, None)] + [(-math.inf, None)] * len(units)
-        by_end = defaultdict(list)
-        for segment in self.segments(text, units):
-            by_end[segment[1]].append(segment)
+        best: list[tuple[float, tuple[int, str] | None]] = [(0.0, None)]
         for end in range(1, len(units) + 1):
-            best[end] = (best[end - 1][0], None)
-            for segment in by_end[end]:
-                total = best[segment[0]][0] + segment[4]
+            best.append((best[end - 1][0], None))
+            for first, _, kind, _, value in self.segments(text, units, end):
+                total = best[first][0] + value
                 if total > best[end][0]:
-                    best[end] = (total, segment)
+                    best[end] = (total, (first, kind))
         spans, at = [], len(units)
         while at:
             segment = best[at][1]
             if segment:
-                spans.append((segment[2], units[segment[0]][0], units[at - 1][1]))
+                spans.append((segment[1], units[segment[0]][0], units[at - 1][1]))
             at = segment[0] if segment else at - 1
         return spans[::-1]
 
     def learn(self, text: str, units: list[tuple[int, int]], gold: set[Span], rate: float) -> None:
         """One gradient step on the log-likelihood of the true segments of a run."""
-        segments = self.segments(text, units)
+        segments = [s for after in range(1, len(units) + 1) for s in self.segments(text, units, after)]
         if not segments:
             return
         size = len(units)

@@ -103,3 +103,14 @@ def test_segments_beyond_exact_patterns(spark):
     assert [(s.kind, s.start, s.end) for s in found[1].spans] == [("phone", 5, 19)]
     assert [s.kind for s in found[2].spans] == ["email"]
     assert found[3].spans == found[4].spans == found[5].spans == []
+
+
+def test_segments_far_into_a_stretch_of_digits():
+    # Invented people and numbers.
+    texts = [f"write to ann{i}@mail.example.com or call +1 (98{i % 10}) 555-{1000 + i} today" for i in range(60)]
+    model = personal_data.train(texts)
+    for gap in range(2, 200):
+        for kind, span in (("phone", "(988) 555-2485"), ("email", "ann.lee (at) mail.example.com")):
+            text = f"7 {'word 1 and ' * 20}"[:gap].rstrip("1") + f" x {span} now"
+            start = text.index(span)
+            assert (kind, start, start + len(span)) in personal_data.find_spans(text, model)[1], text
