@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ BLOCKS = CONTAINERS | frozenset(
 # Elements whose content is never article text.
 HIDDEN = frozenset("button canvas datalist iframe noscript object script select style svg template textarea".split())
 ASIDE_TAGS = frozenset("aside dialog footer form head menu nav".split())
-# Words in class, id or role that mark a container as no part of the article.
+# Classes, ids and roles that mark a container as no part of the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
@@ -50,15 +51,50 @@ _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 _OPEN_END = re.compile(r"<[a-zA-Z][^<>]*\Z")
 
 
-def _describe(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
-    """A container's name in the slot path, and whether it is beside the article."""
-    names = " ".join(next(filter(None, m.groups()[1:]), "") for m in _NAMES.finditer(attributes)).lower()
-    words = set(re.findall("[a-z]+", names))
-    aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
+@dataclass
+class _Container:
+    tag: str
+    path: str = ""
+    parent: _Container | None = None
+    article: bool = False  # is or lies in an article or main element
+    aside: bool = False  # lies beside the article by its tag
+    named_aside: bool = False  # its names say that it lies beside the article
+    size: int = 0  # characters of text inside
+
+
+def _open(tag: str, attributes: str, parent: _Container) -> _Container:
+    names = " ".join(next(filter(None, m.groups()[1:]), "") for m in _NAMES.finditer(attributes)).lower().split()
+    label = ".".join(sorted(re.sub("[0-9]+", "0", name) for name in names)[:3])
     # The header of a site is beside the article, that of the article is part of it.
-    aside = aside or (not inside and (tag == "header" or "header" in words))
-    label = ".".join(sorted(re.sub("[0-9]+", "0", name) for name in names.split())[:3])
-    return f"{tag}.{label}" if label else tag, aside
+    site_header = not parent.article and tag == "header"
+    named = not ASIDE_WORDS.isdisjoint(names) or (not parent.article and "header" in names)
+    return _Container(
+        tag,
+        f"{parent.path}/{tag}.{label}" if label else f"{parent.path}/{tag}",
+        parent,
+        parent.article or tag in ("article", "main"),
+        parent.aside or tag in ASIDE_TAGS or site_header,
+        named and tag not in ("body", "main", "article"),
+    )
+
+
+def _clear_way_to_article(containers: list[_Container]) -> None:
+    """Whatever its names say, a container that holds the article is not beside it.
+
+    The article is the ``article`` element with most text, or else such a ``main``.  Then
+    the names of containers hold for all that is inside them.
+    """
+    for container in reversed(containers):
+        container.parent.size += container.size
+    for tag in ("article", "main"):
+        found = max((c for c in containers if c.tag == tag and c.size), key=lambda c: c.size, default=None)
+        if found:
+            while found:
+                found.named_aside = False
+                found = found.parent
+            break
+    for container in containers:  # parents come first
+        container.aside = container.aside or container.named_aside or container.parent.aside
 
 
 def page_blocks(page: str | None) -> list[dict]:
@@ -72,15 +108,20 @@ def page_blocks(page: str | None) -> list[dict]:
     if cut:
         page = page[: cut.start()]
     blocks: list[dict] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, article, aside
+    top = _Container("")
+    stack: list[_Container] = [top]
+    containers: list[_Container] = []
+    holders: list[_Container] = []  # of the blocks
     parts: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, article, aside = stack[-1] if stack else ("", "", False, False)
-            blocks.append({"slot": path, "article": article, "aside": aside, "text": text})
+            blocks.append({"slot": stack[-1].path, "article": stack[-1].article, "text": text})
+            holders.append(stack[-1])
+            if not stack[-1].aside:
+                stack[-1].size += len(text)
 
     at, end = 0, len(page)
     while at < end:
@@ -107,17 +148,17 @@ def page_blocks(page: str | None) -> list[dict]:
         if tag not in CONTAINERS:
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
         else:
             if tag == "body":
-                stack.clear()
-            _, path, article, aside = stack[-1] if stack else ("", "", False, False)
-            name, beside = _describe(tag, found.group(3), article)
-            stack.append((tag, f"{path}/{name}", article or tag in ("article", "main"), aside or beside))
+                del stack[1:]
+            stack.append(_open(tag, found.group(3), stack[-1]))
+            containers.append(stack[-1])
     flush()
-    return blocks
+    _clear_way_to_article(containers)
+    return [block | {"aside": holder.aside} for block, holder in zip(blocks, holders, strict=True)]
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:

@@ -155,3 +155,14 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "One & two\na b c\nd" and got[2] == got[3] == ""
     assert got[12] == "Story 2 tells more than any notice"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article class='post comments-open'>{}</article>",
+    "<body class='sidebar'><main class='search'><article class='social'>{}</article></main>",
+    "<body><div class='share widget'><article>{}</article><div class='comments'><article>me</article></div></div>",
+    "<body><div class='ad-free'>{}</div>",
+])
+def test_names_around_the_article_do_not_hide_it(page):
+    blocks = html_text.page_blocks(page.format("<p>The story<div class='ad'>Buy</div>"))
+    assert [b["text"] for b in blocks if not b["aside"]] == ["The story"]
