@@ -1,16 +1,21 @@
 """Main text of web pages by template deduction from equivalence classes.
 
 Pages of one host come from few templates.  A page is read as a sequence of text blocks,
-each in a slot: the path of containers around it (``article``, ``div.ad``, ...).  Slots
-that occur on exactly the same pages of a host form an equivalence class; occurrence
-vectors are compared through a hash combined over pages, so a host of any size is one
-aggregation and its pages are never gathered.  Classes nest into the host's template:
-
-* slots that their path marks as navigation, adverts, comments and the like are fixed
-  parts of the template, as are slots whose text is the same on every page;
-* inside an ``article`` or ``main`` element all remaining slots hold the article;
-* on pages without one, the class that carries the most changing text is the article,
-  which leaves out slots that come and go, such as notices.
+each in a slot: the path of containers around it (``article``, ``div.story``, ...).  What a
+slot holds is told by how it occurs over all pages of the host, inside ``article``
+elements and outside:
+
+* the slot with the most changing text tells the host's articles apart;
+* a slot is a fixed part of the template if its texts come back with other articles: a
+  notice on every page, or adverts that take turns.  Copies of one article count once;
+* slots that occur on exactly the same pages form an equivalence class.
+
+Tags and names give hints.  Navigation, comments and the like are left out at once.  Where
+``article`` or ``main`` elements have changing slots, these are the article; elsewhere it is
+the class with the most changing text, which leaves out slots that come and go.
+
+Occurrences are compared through hashes combined over pages, so the pages of a host are
+never gathered.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .common import small_or_shuffled, stash
 
-# A host needs so many pages before equal text marks a slot as fixed.
+# A slot needs to come with so many articles before equal text marks it as fixed.
 MIN_PAGES = 3
 # Templates, one row of a few slot names per host, are broadcast up to this many.
 HOSTS = 200_000
@@ -182,29 +187,46 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_col
     )
     read = stash(parsed.withColumn("blocks", F.filter("blocks", lambda b: ~b["aside"])), "page-blocks")
 
-    # Per host and slot: on which pages it occurs (as one hash), and whether its text changes.
+    # Per page and slot, one hash of the text in it.
     page = F.xxhash64("_key", "_url")
-    slots = (
-        read.where("NOT exists(blocks, b -> b.article)")
-        .select("host", page.alias("page"), F.explode("blocks").alias("b"))
-        .groupBy("host", "page", "b.slot")
-        .agg(F.sum(F.length("b.text")).alias("chars"), F.bit_xor(F.xxhash64("b.text")).alias("content"))
-        .groupBy("host", "slot")
+    marked = F.exists("blocks", lambda b: b["article"])
+    uses = (
+        read.select("host", page.alias("page"), F.xxhash64("blocks").alias("body"), marked.alias("marked"), F.explode("blocks").alias("b"))
+        .groupBy("host", "page", "body", "marked", "b.slot")
         .agg(
-            F.bit_xor("page").alias("class"),
-            F.count("page").alias("pages"),
-            F.sum("chars").alias("chars"),
-            ((F.min("content") == F.max("content")) & (F.count("page") >= MIN_PAGES)).alias("fixed"),
+            F.sum(F.length("b.text")).alias("chars"),
+            F.bit_xor(F.xxhash64("b.text")).alias("content"),
+            F.max("b.article").alias("article"),
         )
-        .where("NOT fixed")
     )
-    classes = slots.groupBy("host", "class").agg(F.sum("chars").alias("chars"), F.collect_set("slot").alias("slots"))
-    template = classes.groupBy("host").agg(F.max_by("slots", F.struct("chars", "class")).alias("main_slots"))
+    uses = stash(uses, "page-slots")
+    changing = uses.groupBy("host", "slot", "content").agg(F.max("chars").alias("chars"), F.max("article").alias("article"))
+    changing = changing.groupBy("host", "slot").agg(F.sum("chars").alias("chars"), F.max("article").alias("article"))
+    leading = changing.groupBy("host").agg(F.max_by("slot", F.struct("article", "chars", "slot")).alias("leading"))
+    leading = small_or_shuffled(stash(leading, "leading-slots"), HOSTS)
+
+    # The article of a page is named by the text of the leading slot, or by all its text.
+    subjects = uses.join(leading, "host").where("slot = leading").select("host", "page", F.col("content").alias("subject"))
+    told = uses.join(subjects, ["host", "page"], "left").withColumn("subject", F.coalesce("subject", "body"))
+    texts = told.groupBy("host", "slot", "content").agg(F.count_distinct("subject").alias("articles"))
+    slots = texts.groupBy("host", "slot").agg(F.sum("articles").alias("articles"), F.count("content").alias("texts"))
+    fixed = slots.join(leading, "host").where((F.col("articles") >= MIN_PAGES) & (2 * F.col("texts") <= F.col("articles")))
+    fixed = stash(fixed.where("slot != leading").select("host", "slot"), "fixed-slots")
+
+    # On pages without an article element, the class with the most text that changes.
+    open_slots = uses.where("NOT marked").groupBy("host", "slot").agg(F.bit_xor("page").alias("class"), F.sum("chars").alias("chars"))
+    classes = open_slots.join(fixed, ["host", "slot"], "left_anti").groupBy("host", "class")
+    classes = classes.agg(F.sum("chars").alias("chars"), F.collect_set("slot").alias("slots"))
+    main = classes.groupBy("host").agg(F.max_by("slots", F.struct("chars", "class")).alias("main_slots"))
+    template = main.join(fixed.groupBy("host").agg(F.collect_set("slot").alias("fixed_slots")), "host", "full")
     template = small_or_shuffled(stash(template, "page-templates"), HOSTS)
 
-    own = F.filter("blocks", lambda b: b["article"])
-    changing = F.filter("blocks", lambda b: F.array_contains("main_slots", b["slot"]))
-    chosen = F.when(F.size(own) > 0, own).otherwise(F.coalesce(changing, F.array().cast(f"array<{block}>")))
+    no_blocks = F.array().cast(f"array<{block}>")
+    no_slots = F.array().cast("array<string>")
+    own = F.filter("blocks", lambda b: b["article"] & ~F.array_contains(F.coalesce("fixed_slots", no_slots), b["slot"]))
+    best = F.filter("blocks", lambda b: F.array_contains("main_slots", b["slot"]))
+    all_own = F.filter("blocks", lambda b: b["article"])
+    chosen = F.when(F.size(own) > 0, own).when(marked, all_own).otherwise(F.coalesce(best, no_blocks))
     return read.join(template, "host", "left").select(
         F.col("_key").alias(key),
         F.col("_url").alias(url),

@@ -166,3 +166,15 @@ def test_page_text(spark):
 def test_names_around_the_article_do_not_hide_it(page):
     blocks = html_text.page_blocks(page.format("<p>The story<div class='ad'>Buy</div>"))
     assert [b["text"] for b in blocks if not b["aside"]] == ["The story"]
+
+
+def test_repeated_slots_inside_the_article_go(spark):
+    rows = []
+    for i in range(12):
+        extra = f"<div class=k7>Advert {i % 3}</div><div class=k8>The same notice</div>" + f"<blockquote>Quote {i}</blockquote>" * (i % 4 == 0)
+        # Every article is there twice, with other adverts.
+        rows.append((i, f"http://a.example/{i}", f"<body><article><p>Story {i // 2} is long enough{extra}</article>"))
+    rows += [(20 + i, "http://b.example/", "<article>One text<table><td>on all pages</table></article>") for i in range(5)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Story 1 is long enough" and got[4] == "Story 2 is long enough\nQuote 4"
+    assert {got[20 + i] for i in range(5)} == {"One text\non all pages"}
