@@ -22,8 +22,11 @@ from .common import small_or_shuffled, stash
 from .links import connected_components
 
 EDITS = 2
-# Shorter lines ("To be continued.") repeat by chance and are never removed.
+# Shorter lines repeat by chance.  They go only if so many documents hold the very same
+# line, and twice as many for every character under ``CHANCE_CHARS`` ("Yes.", "else:").
 MIN_CHARS = 40
+COMMON_DOCS = 20
+CHANCE_CHARS = 15
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -176,22 +179,33 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     return connected_components(links.unionByName(_verified(rest, texts, edits)))
 
 
+def common_short_lines(lines: DataFrame) -> DataFrame:
+    """``id`` of the short lines that too many documents hold for chance.
+
+    ``lines`` has ``_key``, ``id``, ``line`` and ``size``; those without a letter, such as rules
+    and brackets, give a text its structure and don't count.
+    """
+    needed = F.lit(COMMON_DOCS) * F.pow(F.lit(2), F.greatest(F.lit(CHANCE_CHARS) - F.col("size"), F.lit(0)))
+    held = lines.where(F.col("line").rlike(r"\p{L}")).groupBy("id", "size").agg(F.count_distinct("_key").alias("docs"))
+    return held.where(F.col("docs") >= needed).select("id")
+
+
 def repeated_lines(
     docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The key of each document that loses lines, and ``removed``, their numbers from 0.
 
     Of all lines at most ``edits`` apart, directly or through others, the first stays: that
-    of the smallest key, then the earliest in the text.  Lines are split at ``\\n``; those under
-    ``min_chars`` characters are left alone.
+    of the smallest key, then the earliest in the text.  Lines are split at ``\\n``.  Those under
+    ``min_chars`` characters only go if they are exactly the same in many documents.
     """
     whole = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
-    lines = (
+    every = (
         whole.select("_key", F.posexplode(F.split("_text", "\n")).alias("number", "line"))
         .withColumn("size", F.length("line"))
-        .where(F.col("size") >= min_chars)
         .withColumn("id", F.xxhash64("line"))
     )
+    lines = every.where(F.col("size") >= min_chars)
     counted = lines.groupBy("id").agg(F.count("number").alias("n"), F.min("_key").alias("first"))
     repeated = stash(counted.where("n > 1").select("id", "first"), "repeated-lines")
     once = lines.join(small_or_shuffled(repeated), "id", "left").where("first IS NULL OR first = _key")
@@ -200,8 +214,9 @@ def repeated_lines(
     affected = repeated.select("id").join(groups, F.col("id") == F.col("node"), "full").select(
         F.coalesce("id", "node").alias("id"), F.coalesce("component", "id").alias("group")
     )
-    affected = stash(affected, "line-classes")
-    places = lines.select("_key", "number", "id").join(small_or_shuffled(affected), "id")
+    common = common_short_lines(every.where(F.col("size") < min_chars)).select("id", F.col("id").alias("group"))
+    affected = stash(affected.unionByName(common), "line-classes")
+    places = every.select("_key", "number", "id").join(small_or_shuffled(affected), "id")
     places = stash(places.select("_key", "number", "group"), "line-places")
     first = places.groupBy("group").agg(F.min(F.struct("_key", "number")).alias("kept"))
     return (

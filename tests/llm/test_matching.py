@@ -145,6 +145,15 @@ def test_repeated_lines_go(spark):
     assert line_dedup.remove_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_short_lines_of_many_documents_go(spark):
+    rows = [(i, f"Own {i}\n\nAll rights reserved.\n--------------------\nYes.") for i in range(25)]
+    rows += [(100 + i, "Only in some documents") for i in range(5)] + [(200, "Often in one text\n" * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left[0] == rows[0][1] and left[7] == "Own 7\n\n--------------------\nYes."
+    assert left[104] == "Only in some documents" and left[200] == rows[-1][1]
+
+
 def test_page_text(spark):
     page = "<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>{}<footer>&copy;</footer></body>"
     article = "<article><h1>One &amp; two</h1><p>a <b>b</b>\n c<p>d<script>'</p>'</script><aside>no</aside></article><div id=comments>me</div>"
