@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    byte_pairs,
     decontaminate,
     html_text,
     language,
@@ -22,10 +23,11 @@ from . import (
 from .common import fold, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +118,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_span_list("p.base").cast("binary"), 256).alias("base_sha256"),
         _span_list("p.spans").alias("spans"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    path = tokenizer_path(BYTE_TOKENIZER_FILE)
+    docs = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return byte_pairs.decode(docs, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
