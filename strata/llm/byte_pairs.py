@@ -1,11 +1,11 @@
 """Byte-pair encoding and decoding of whole texts.
 
 A byte-level tokenizer first splits a text into runs (words, numbers, punctuation, white
-space), and then merges the bytes of each run.  Short runs recur, so each is encoded once and
-remembered.  A long run, such as a page of base64 or of a script without spaces, is encoded by
-tree concatenation: it is cut into pieces that are encoded side by side, and neighbours are
-joined in rounds.  A join re-encodes a window around the cut, which grows until its first and
-last tokens are those that the two sides have there.
+space), and then merges the bytes of each run.  Runs are short in prose, but a page of base64
+or of a script without spaces is one run, and merging gets slow with its length.  A long run is
+therefore encoded by tree concatenation: it is cut into pieces that are encoded in parallel,
+and neighbours are joined in rounds.  A join re-encodes a window around the cut, which grows
+until its first and last tokens are those that the two sides have there.
 
 That makes the join exact: a list of tokens is the encoding of its text if and only if any two
 neighbours are the encoding of theirs, and every pair is left as it was or made by the window.
@@ -13,9 +13,9 @@ neighbours are the encoding of theirs, and every pair is left as it was or made
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from itertools import islice
+import json
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,67 +24,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How byte-level tokenizers split text into runs.
-RUNS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Longer runs are cut into pieces of this many characters.
 PIECE = 256
-# Tokens on either side of a cut that are encoded again at first.
-WINDOW = 4
-# Runs looked up at a time, and runs a worker remembers.
-CHUNK, REMEMBERED = 50_000, 400_000
+# Stretches that may hold a longer run: without white space but for one before it, or of
+# nothing else but for one after it, which belongs to what follows.
+LONG = re.compile(f"[{WHITE}]?[^{WHITE}]{{{PIECE + 1},}}|[{WHITE}]{{{PIECE + 1},}}(?![^{WHITE}])")
+# Tokens on either side of a cut that are encoded again at first, and threads for a long run.
+WINDOW, THREADS = 4, 4
 
 
 class BytePairs:
-    """Encodes and decodes texts with a byte-level tokenizer file, giving the ids of the file's own tokenizer."""
+    """Encodes and decodes texts with a byte-level tokenizer file, giving the ids its own library gives."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
         letters = byte_letters()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.added = {token.content: number for number, token in added.items()}
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_of[number] = token.encode() if token in self.added else bytes(letters[c] for c in token)
-        names = sorted(self.added, key=len, reverse=True)
-        self.between = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> Iterator[bytes]:
-        """Ids of a text as unsigned 32-bit numbers, in chunks; a null text has none."""
-        parts = self.between.split(text or "") if self.between else [text or ""]
-        for part in parts:
+        self.added = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        vocabulary = {token: number for token, number in stored["model"]["vocab"].items() if token not in self.added}
+        merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in stored["model"]["merges"]]
+        if any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
+            raise ValueError(f"{path}: token ids must follow the order of the merges")
+        self.bytes_of = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
+        ranks = {bytes(letters[c] for c in token): number for token, number in vocabulary.items()}
+        for raw, number in [*ranks.items(), *((name.encode(), at) for name, at in self.added.items())]:
+            self.bytes_of[number] = raw
+        self.merger = tiktoken.Encoding("file", pat_str=RUNS, mergeable_ranks=ranks, special_tokens={})
+        self.runs = regex.compile(RUNS.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+        self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text as unsigned 32-bit numbers; a null text has none."""
+        text = text or ""
+        found = [np.zeros(0, np.uint32)]
+        for part in self.between.split(text) if any(name in text for name in self.added) else [text]:
             if part in self.added:
-                yield np.array([self.added[part]], "<u4").tobytes()
+                found.append(np.array([self.added[part]], np.uint32))
                 continue
-            runs = (found.group() for found in RUNS.finditer(part))
-            while chunk := list(islice(runs, CHUNK)):
-                try:
-                    yield b"".join(map(self.known.__getitem__, chunk))
-                except KeyError:
-                    long = self._learn(chunk)
-                    yield b"".join([long[run] if run in long else self.known[run] for run in chunk])
-
-    def _learn(self, runs: list[str]) -> dict[str, bytes]:
-        """Remember the ids of short runs, and return those of long ones."""
-        new = list({run for run in runs if run not in self.known})
-        short = [run for run in new if len(run) <= PIECE]
-        found = {run: np.array(ids, "<u4").tobytes() for run, ids in zip(short, self._plain(short), strict=True)}
-        if len(self.known) + len(found) > REMEMBERED:
-            # What this chunk needs stays.
-            found |= {run: self.known[run] for run in set(runs) & self.known.keys()}
-            self.known = {}
-        self.known |= found
-        return {run: np.array(self.encode_run(run), "<u4").tobytes() for run in new if len(run) > PIECE}
+            done = 0
+            for stretch in LONG.finditer(part):
+                found.append(self.merger.encode_to_numpy(part[done : stretch.start()], disallowed_special=()))
+                found += [np.array(self.encode_run(run.group()), np.uint32) for run in self.runs.finditer(stretch.group())]
+                done = stretch.end()
+            found.append(self.merger.encode_to_numpy(part[done:], disallowed_special=()))
+        return np.concatenate(found)
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        if len(texts) < 2 * THREADS:
+            return [self.merger.encode_ordinary(text) for text in texts]
+        return self.merger.encode_ordinary_batch(texts, num_threads=THREADS)
 
     def encode_run(self, run: str, piece: int = PIECE) -> list[int]:
         """Ids of a run without splits, by tree concatenation."""
@@ -128,9 +120,9 @@ class BytePairs:
             b += 1
         return a, b
 
-    def decode(self, ids: list[int] | None) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no character become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids or [])).decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 def byte_letters() -> dict[str, int]:
@@ -149,8 +141,6 @@ _LOADED: dict[str, BytePairs] = {}
 def byte_pairs_at(path: str) -> BytePairs:
     """The tokenizer of this process for a file, loaded once."""
     if path not in _LOADED:
-        # Pieces and windows are encoded in batches, on several threads where this setting allows.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _LOADED[path] = BytePairs(path)
     return _LOADED[path]
 
@@ -164,10 +154,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", output: str = "ids")
     """
 
     def ids(texts: pa.Array) -> pa.Array:
-        coder = byte_pairs_at(path)
-        rows = [b"".join(coder.encode(value)) for value in texts.to_pylist()]
-        ends = np.cumsum([0, *[len(row) // 4 for row in rows]]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), "<i4"))
+        rows = [byte_pairs_at(path).encode(value) for value in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32))
 
     return docs.withColumn(output, F.arrow_udf(ids, "array<int>")(F.col(text).cast("string")))
 
@@ -179,7 +168,8 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", output: str = "decoded"
     """
 
     def texts(arrays: pa.Array) -> pa.Array:
-        coder = byte_pairs_at(path)
-        return pa.array([coder.decode(value) for value in arrays.to_pylist()], pa.string())
+        ids, ends = arrays.flatten().to_numpy(), np.cumsum(arrays.value_lengths().fill_null(0).to_numpy())
+        decode = byte_pairs_at(path).decode
+        return pa.array([decode(ids[start:end]) for start, end in pairwise([0, *ends])], pa.string())
 
     return docs.withColumn(output, F.arrow_udf(texts, "string")(F.col(ids)))

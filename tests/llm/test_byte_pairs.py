@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from strata.llm import byte_pairs
@@ -23,7 +24,11 @@ def coder():
 
 
 def ids_of(coder, text):
-    return [int.from_bytes(raw[i : i + 4], "little") for raw in coder.encode(text) for i in range(0, len(raw), 4)]
+    return coder.encode(text).tolist()
+
+
+def text_of(coder, ids):
+    return coder.decode(np.array(ids, np.int64))
 
 
 def expected(plain, text):
@@ -36,7 +41,7 @@ def test_random_texts(plain, coder):
     for _ in range(3000):
         text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60)))
         assert ids_of(coder, text) == expected(plain, text), text
-        assert coder.decode(ids_of(coder, text)) == text
+        assert text_of(coder, ids_of(coder, text)) == text
 
 
 def test_every_kind_of_character(plain, coder):
@@ -59,10 +64,16 @@ def test_long_runs_are_joined_exactly(plain, coder):
         assert coder.encode_run(run, piece=rng.randint(1, 40)) == expected(plain, run)
 
 
+def test_incomplete_characters(coder):
+    ids = ids_of(coder, "日")
+    assert len(ids) > 1 and text_of(coder, ids[:1]) == "\ufffd"
+
+
 def test_long_texts(plain, coder):
     rng = random.Random(3)
     word = "".join(rng.choice("abcdefghijklmnop") for _ in range(300_000))
-    for text in (word, "a" * 100_000, "=" * 70_000, "ab " * 100_000, " " * 50_000 + "x"):
+    mixed = "".join(rng.choice(["one", "two,", " ", " ", "\n", "é", word[:400], " " * 300, "\n" * 270, "<|endoftext|>"]) for _ in range(9000))
+    for text in (word, "a" * 100_000, "=" * 70_000, "ab " * 10_000, " " * 50_000 + "x", mixed):
         assert ids_of(coder, text) == expected(plain, text)
 
 
