@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import landing_profile as profile
-from .plans import order_reports, trips
+from .plans import catalog, deliveries, order_reports, trips
 from .retail import ENTITIES
 from .session import new_run_dir
 
@@ -66,6 +66,14 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_reports.delivery_lateness(landed(spark, source_dir, "orders"))
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.product_history(landed(spark, source_dir, "products"))
+
+
+def relanded_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.relanded_files({e: landed(spark, source_dir, e) for e in ENTITIES})
+
+
 def landed_column_history(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {e: landed(spark, source_dir, e) for e in ENTITIES}
     columns = {e: [c for c in f.columns if c not in ("source_file", "landed_at")] for e, f in frames.items()}

@@ -194,10 +194,10 @@ ORDER_COLUMNS = (
 
 
 def valid_landed_orders(orders: DataFrame) -> DataFrame:
-    """The marts' order filter applied to unfiltered landed orders: empty text
-    counts as NULL for the test; kept rows keep their seven columns as landed."""
-    keep = is_valid_order(empty_as_null("order_status"), empty_as_null("order_purchase_timestamp"))
-    return orders.filter(keep).select(*ORDER_COLUMNS)
+    """The marts' order filter applied to unfiltered landed orders, in which empty
+    text is NULL in every column, as bronze reads it; other text is unchanged."""
+    rows = orders.select(*[empty_as_null(c).alias(c) for c in ORDER_COLUMNS])
+    return rows.filter(is_valid_order(F.col("order_status"), F.col("order_purchase_timestamp")))
 
 
 PURCHASE_TIME_PARSE_SQL = r"""
@@ -258,8 +258,8 @@ FROM d GROUP BY 1
 """
 
 VALID_ORDERS_SQL = r"""
-SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
-       order_delivered_customer_date, order_estimated_delivery_date
+SELECT NULLIF(order_id, ''), NULLIF(customer_id, ''), order_status, order_purchase_timestamp,
+       NULLIF(order_approved_at, ''), NULLIF(order_delivered_customer_date, ''), NULLIF(order_estimated_delivery_date, '')
 FROM landed_orders
 WHERE NULLIF(order_status, '') IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
   AND NULLIF(order_purchase_timestamp, '') IS NOT NULL

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import ensure_namespace, overwrite_table
+from ..sources.tables import ensure_namespace
+from ..sources.versions import replace_table
 
 TRIP_COLUMNS = (
     "tpep_pickup_datetime",
@@ -28,7 +29,7 @@ def publish_trips_snapshot(
     """Write every trip row, unchanged, to ``<namespace>.trips_snapshot``."""
     ensure_namespace(spark, namespace, location)
     name = f"{namespace}.trips_snapshot"
-    overwrite_table(trips.select(*TRIP_COLUMNS), name)
+    replace_table(trips.select(*TRIP_COLUMNS), name)
     return spark.table(name)
 
 
@@ -41,7 +42,7 @@ def fare_by_zone(spark: SparkSession, namespace: str) -> DataFrame:
     """Read ``<namespace>.trips_snapshot`` by name, write and return
     ``<namespace>.fare_by_zone``."""
     name = f"{namespace}.fare_by_zone"
-    overwrite_table(fare_totals(spark.table(f"{namespace}.trips_snapshot")), name)
+    replace_table(fare_totals(spark.table(f"{namespace}.trips_snapshot")), name)
     return spark.table(name)
 
 

@@ -1,14 +1,12 @@
-"""Named tables in the session catalog, stored as Parquet.
+"""Append tables in the session catalog, stored as Parquet.
 
-Marts are replaced whole on every rebuild (rows and schema); bronze and
-silver tables are appended to, one partition per stream micro-batch, so a
-replayed batch replaces its own partition instead of adding rows twice.
+Bronze and silver tables are appended to, one partition per stream micro-batch,
+so a replayed batch replaces its own partition instead of adding rows twice.
+Marts, which are replaced whole, are in ``versions``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,28 +28,6 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace a table's rows and schema with ``df``; create it when absent.
-
-    The new version is written to a folder of its own, and the catalog points to
-    it only once it is complete: a write that fails leaves the old version
-    readable, and files of an earlier process are never in the way.
-    """
-    spark = df.sparkSession
-    namespace, _, table = name.rpartition(".")
-    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    location = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-    df.write.format("parquet").save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    spark.catalog.createTable(name, location, source="parquet")
-
-
-def drop_tables(spark: SparkSession, names: list[str]) -> None:
-    """Drop tables if they exist; harmless to repeat."""
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-
-
 def _has_batches(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

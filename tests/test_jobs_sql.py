@@ -5,7 +5,7 @@ import pytest
 from helpers import same_rows
 from strata import jobs
 from strata.plans import landing_profile as profile
-from strata.plans import trips
+from strata.plans import catalog, deliveries, trips
 
 CASES = {
     "valid_orders": (jobs.valid_orders, profile.VALID_ORDERS_SQL),
@@ -16,6 +16,8 @@ CASES = {
     "person_trim_effect": (jobs.person_trim_effect, profile.PERSON_TRIM_EFFECT_SQL),
     "orders_late_arrivals": (jobs.orders_late_arrivals, profile.ORDERS_LATE_ARRIVALS_SQL),
     "landed_column_history": (jobs.landed_column_history, profile.LANDED_COLUMN_HISTORY_SQL),
+    "product_history": (jobs.product_history, catalog.PRODUCT_HISTORY_SQL),
+    "relanded_files": (jobs.relanded_files, deliveries.relanded_files_sql()),
     "trips_snapshot": (jobs.trips_snapshot, trips.TRIPS_SNAPSHOT_SQL),
     "fare_by_zone": (jobs.fare_by_zone, trips.FARE_BY_ZONE_SQL),
 }

@@ -278,7 +278,7 @@ def test_a_backlog_is_refined_in_several_batches(spark, scratch):
 def test_new_checkpoint_is_refused_after_the_catalog_forgot_the_table(spark, layer, scratch):
     write(f"{layer['files']}/d1.csv", customers_csv("c1,u1,Alpha,AA"))
     run_bronze_layer(spark, layer["config"], layer["warehouse"])
-    tables.drop_tables(spark, [f"{layer['ns']}.bronze_customers"])
+    spark.sql(f"DROP TABLE {layer['ns']}.bronze_customers")
     raw = default_layer_config(f"{scratch}/landing", f"{scratch}/other_checkpoints", layer["ns"], ("customers",))
     with pytest.raises(LayerError) as failure:
         run_bronze_layer(spark, load_config(raw), layer["warehouse"])
@@ -327,7 +327,7 @@ def test_tables_come_back_after_the_catalog_forgets_them(spark, layer):
     run_bronze_layer(spark, cfg, wh)
     # A new process with an in-memory catalog starts without the table entry;
     # the table is external, so dropping the entry keeps its files.
-    tables.drop_tables(spark, [table])
+    spark.sql(f"DROP TABLE {table}")
     write(f"{files}/d2.csv", customers_csv("c2,u2,Beta,BB"), mtime=1_700_086_400)
     run_bronze_layer(spark, cfg, wh)
     bronze = tables.read_data(spark, table)

@@ -1,17 +1,47 @@
+import os
+
+import pytest
+
 from strata.plans import trips
-from strata.sources import tables
+from strata.sources import tables, versions
 
 
-def test_overwrite_replaces_rows_and_schema(spark, scratch):
+def test_replacing_changes_rows_and_columns(spark, scratch):
     tables.ensure_namespace(spark, "ow", f"{scratch}/ow")
     tables.ensure_namespace(spark, "ow", f"{scratch}/ow")
-    tables.overwrite_table(spark.createDataFrame([(1, "a")], "x int, y string"), "ow.m")
-    tables.overwrite_table(spark.createDataFrame([("z",)], "w string"), "ow.m")
+    versions.replace_table(spark.createDataFrame([(1, "a")], "x int, y string"), "ow.m")
+    versions.replace_table(spark.createDataFrame([("z",)], "w string"), "ow.m")
     fresh = spark.newSession().table("ow.m")
     assert fresh.columns == ["w"] and [r.w for r in fresh.collect()] == ["z"]
-    tables.drop_tables(spark, ["ow.m"])
-    tables.drop_tables(spark, ["ow.m"])
+    assert versions.drop_tables(spark, ["ow.m"]) == []
+    assert versions.drop_tables(spark, ["ow.m"]) == []
     assert not tables.table_exists(spark, "ow.m")
+    assert not [name for name in os.listdir(f"{scratch}/ow/m") if name in versions.SLOTS]
+
+
+def test_a_version_counts_only_when_complete(spark, scratch):
+    tables.ensure_namespace(spark, "vs", f"{scratch}/vs")
+    for value in range(4):
+        versions.replace_table(spark.range(value, value + 1), "vs.m")
+        broken = spark.range(100, 200, 1, 8).selectExpr("if(id < 190, id, raise_error('broken')) AS id")
+        earlier = spark.table("vs.m")
+        with pytest.raises(Exception, match="broken"):
+            versions.replace_table(broken, "vs.m")
+        assert [r.id for r in spark.table("vs.m").collect()] == [value] == [r.id for r in earlier.collect()]
+    assert len([name for name in os.listdir(f"{scratch}/vs/m") if name in versions.SLOTS]) == 2
+
+
+def test_another_process_finds_the_table_and_leaves_its_files(spark, scratch, monkeypatch):
+    tables.ensure_namespace(spark, "np", f"{scratch}/np")
+    versions.replace_table(spark.range(3), "np.m")
+    # What a new process with an empty catalog knows.
+    spark.sql("DROP VIEW np.m")
+    monkeypatch.setattr(versions, "_written", set())
+    assert versions.restore(spark, "np", f"{scratch}/np", ("m", "other")) == ["m"]
+    assert spark.table("np.m").count() == 3
+    left = versions.drop_tables(spark, ["np.m"])
+    assert len(left) == 1 and left[0].endswith("/np/m/a") and os.path.isdir(f"{scratch}/np/m/a")
+    assert versions.restore(spark, "np", None, ("m",)) == [] and not tables.table_exists(spark, "np.m")
 
 
 def test_fare_by_zone_reads_the_snapshot(spark, scratch):
