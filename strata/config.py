@@ -18,6 +18,7 @@ entry per entity, as a YAML file or a plain dict::
         data_quality_filters:
           order_id: is_not_null
           order_status: "order_status IN ('delivered', 'shipped', 'invoiced')"
+        quarantine_table: retail.rejected_orders
 
 Rules keep their configured order.  Everything is checked when the config is
 loaded, before any stream starts.
@@ -44,7 +45,9 @@ class BronzeEntity:
     source_path: str
     target_table: str
     checkpoint: str
+    # A micro-batch takes at most so many files or, if that is set, so many bytes.
     max_files_per_trigger: int = 1000
+    max_bytes_per_trigger: int | None = None
     # Whether quoted fields may hold line breaks; such files are not split.
     multi_line: bool = False
 
@@ -60,6 +63,8 @@ class SilverEntity:
     rules: tuple[tuple[str, str], ...] = ()
     cleaning: tuple[tuple[str, str], ...] = ()
     max_files_per_trigger: int = 1000
+    # Where rejected rows are kept; without it they are discarded.
+    quarantine_table: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,10 @@ def _require(entry: Mapping[str, Any], key: str, where: str) -> str:
     return value
 
 
+def _optional(entry: Mapping[str, Any], key: str, where: str) -> str | None:
+    return None if entry.get(key) is None else _require(entry, key, where)
+
+
 def _flag(entry: Mapping[str, Any], key: str, where: str) -> bool:
     value = entry.get(key, False)
     if not isinstance(value, bool):
@@ -114,6 +123,7 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
                 target_table=_require(entry, "target_table", where),
                 checkpoint=_require(entry, "checkpoint", where),
                 max_files_per_trigger=int(entry.get("max_files_per_trigger", 1000)),
+                max_bytes_per_trigger=int(entry.get("max_bytes_per_trigger") or 0) or None,
                 multi_line=_flag(entry, "multi_line", where),
             )
         )
@@ -135,6 +145,7 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
                 rules=_ordered_pairs(entry.get("data_quality_filters"), f"{where}.data_quality_filters"),
                 cleaning=cleaning,
                 max_files_per_trigger=int(entry.get("max_files_per_trigger", 1000)),
+                quarantine_table=_optional(entry, "quarantine_table", where),
             )
         )
     checkpoints = [e.checkpoint for e in bronze] + [e.checkpoint for e in silver]

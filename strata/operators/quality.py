@@ -131,3 +131,21 @@ def first_failed_rule(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         flags.append((position, flag))
     tag = F.coalesce(*[F.when(~F.col(flag), F.lit(pos)) for pos, flag in flags]) if flags else F.lit(None)
     return df.withColumn(FIRST_FAILED_RULE, tag.cast("int")).drop(*[f for _, f in flags])
+
+
+REJECTED_BY = "_rejected_by"
+
+
+def split_rejected(
+    df: DataFrame, rules: Sequence[Rule], cleaning: Iterable[tuple[str, str]] | dict[str, str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The refined rows, and those that a rule rejects.
+
+    Rejected rows are whole and as they were before cleaning and coercion; ``REJECTED_BY``
+    names the column of the first rule they fail.
+    """
+    tagged = first_failed_rule(apply_cleaning(df.withColumn("_whole", F.struct(*df.columns)), cleaning), rules)
+    tag = F.col(FIRST_FAILED_RULE)
+    columns = F.array(*[F.lit(rule.column) for rule in rules]).cast("array<string>")
+    rejected = tagged.filter(tag.isNotNull()).select("_whole.*", F.get(columns, tag - 1).alias(REJECTED_BY))
+    return tagged.filter(tag.isNull()).drop("_whole", FIRST_FAILED_RULE), rejected

@@ -99,8 +99,12 @@ def default_layer_config(
     checkpoint_root: str,
     namespace: str,
     entities: tuple[str, ...] = ENTITIES,
+    quarantine: bool = False,
 ) -> dict[str, Any]:
-    """The standard configuration for landing folders ``<landing_root>/<entity>/``."""
+    """The standard configuration for landing folders ``<landing_root>/<entity>/``.
+
+    With ``quarantine``, rejected rows are kept in tables ``rejected_<entity>``.
+    """
     landing_root = landing_root.rstrip("/")
     checkpoint_root = checkpoint_root.rstrip("/")
     bronze = {}
@@ -119,5 +123,7 @@ def default_layer_config(
         }
         if entity in SILVER_CLEANING:
             entry["data_cleaning"] = dict(SILVER_CLEANING[entity])
+        if quarantine:
+            entry["quarantine_table"] = f"{namespace}.rejected_{entity}"
         silver[entity] = entry
     return {"bronze": bronze, "silver": silver}

@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,16 @@ def landed_rows(
 
     The files are read as text a single time and kept (memory, then disk) for the
     duration of the block: header lines are found in that text, and every other
-    line is one record.  With ``multi_line``, quoted fields may hold line breaks,
-    which are read as ``\\n``; then the files are read a second time, each by one task.
+    line is one record.  With ``multi_line``, quoted fields may hold line breaks of any
+    kind, which are kept as written; records end as the file's header line does, with a
+    line feed or a carriage return and a line feed.  Such files are read a second time,
+    each by one task.
     """
     files = [escape_glob(p) for p in paths]
     source = [decoded_file_path().alias(SOURCE_FILE), F.col("_metadata.file_modification_time").alias(SOURCE_TIME)]
-    lines = spark.read.text(files).select(
+    # Whatever ends the header line is needed to tell records from quoted line breaks.
+    ends = {"lineSep": "\n"} if multi_line else {}
+    lines = spark.read.options(**ends).text(files).select(
         "value", *source, F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_pos")
     )
     if not multi_line:
@@ -105,7 +110,7 @@ def landed_rows(
     try:
         # Within a task rows keep file order and their ids grow with it.
         heads = (
-            lines.filter((F.col("_start") == 0) & (F.col("value") != ""))
+            lines.filter((F.col("_start") == 0) & ~F.col("value").isin("", "\r"))
             .groupBy(SOURCE_FILE)
             .agg(F.min_by("value", "_pos").alias("header"), F.min("_pos").alias("at"))
             .orderBy(SOURCE_FILE)
@@ -125,8 +130,12 @@ def landed_rows(
         schema = ", ".join(f"{name} STRING" for name in names)
         if multi_line:
             reader = spark.read.options(**CSV_OPTIONS, header="true", multiLine="true").schema(schema)
-            records = reader.csv(files).select(F.array(*names).alias("_fields"), *source)
-            records = records.join(F.broadcast(bound), SOURCE_FILE)
+            parts = []
+            for end in ("\n", "\r\n"):
+                alike = [escape_glob(h[SOURCE_FILE]) for h in heads if h["header"].endswith("\r") == (end == "\r\n")]
+                if alike:
+                    parts.append(reader.option("lineSep", end).csv(alike).select(F.array(*names).alias("_fields"), *source))
+            records = reduce(DataFrame.unionByName, parts).join(F.broadcast(bound), SOURCE_FILE)
         else:
             body = lines.join(F.broadcast(bound), SOURCE_FILE).filter(
                 (F.col("_pos") != F.col("_head_pos")) & (F.col("value") != "")

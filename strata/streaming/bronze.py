@@ -5,7 +5,8 @@ read by the stream itself).  Spark's checkpoint records which files each
 micro-batch took, so a rerun picks up only files it has not seen and a run
 with no new file appends nothing.  In each micro-batch:
 
-1. the batch's files (at most ``max_files_per_trigger``) are read and every
+1. the batch's files (at most ``max_files_per_trigger``, or
+   ``max_bytes_per_trigger``) are read and every
    record is bound to its own file's header
    (``strata.sources.landing.landed_rows``), so values bind by name;
 2. the ingest time ``_bronze_ingest_ts``, the source file and its modification
@@ -96,12 +97,15 @@ def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> Str
     location = table_location(spec, warehouse)
     tables.register_existing(spark, spec.target_table, location)
     refuse_fresh_checkpoint_over_data(spark, spec.checkpoint, spec.target_table)
+    limit = ("maxFilesPerTrigger", str(spec.max_files_per_trigger))
+    if spec.max_bytes_per_trigger:
+        limit = ("maxBytesPerTrigger", str(spec.max_bytes_per_trigger))
     files = (
         stream_session(spark)
         .readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(spec.max_files_per_trigger))
+        .option(*limit)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(spec.source_path)
         .select("path", "modificationTime")

@@ -48,7 +48,8 @@ def run_bronze_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -
 
 def run_silver_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -> dict[str, StreamOutcome]:
     """Check every rule set, then refine every configured entity at once."""
-    _ensure_namespaces(spark, [e.target_table for e in config.silver], warehouse)
+    written = [t for e in config.silver for t in (e.target_table, e.quarantine_table) if t]
+    _ensure_namespaces(spark, written, warehouse)
     for spec in config.silver:
         # A catalog kept in memory starts empty in each process; the tables don't.
         location = f"{warehouse.rstrip('/')}/{spec.source_table.replace('.', '/')}"

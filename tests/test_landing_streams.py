@@ -240,15 +240,14 @@ def test_text_comes_back_as_it_was_written(spark, scratch):
         ("1", 'say "hi", you', "back\\slash"), ("2", '"', "\\"), ("3", "a,b", '\\"'), ("4", " padded ", "é ß 漢"),
         ("5", '""', "tab\there"),
     ]
-    broken = [("6", "two\nlines", 'and "a\r\nthird"'), ("7", "\n", "end")]
-    for name, written, multi_line in (("flat", values, False), ("flat", values, True), ("broken", values + broken, True)):
-        path = f"{scratch}/{name}.csv"
-        with open(path, "w", newline="", encoding="utf-8") as handle:
-            csv.writer(handle).writerows([("id", "a", "b"), *written])
-        with landed_rows(spark, [f"file:{path}"], multi_line) as (df, _):
-            # Line breaks inside a field are read as line feeds, whatever the file uses.
-            expected = [tuple(v.replace("\r\n", "\n") for v in row) for row in written]
-            assert rows(df, "id", "a", "b") == sorted(expected, key=repr)
+    broken = [("6", "two\nlines", 'and "a\r\nthird"'), ("7", "\n", "end"), ("8", "old\rend\r", "\r\n\n\r")]
+    for end in ("\r\n", "\n"):
+        for name, written, multi_line in (("flat", values, False), ("flat", values, True), ("broken", values + broken, True)):
+            path = f"{scratch}/{name}-{len(end)}.csv"
+            with open(path, "w", newline="", encoding="utf-8") as handle:
+                csv.writer(handle, lineterminator=end).writerows([("id", "a", "b"), *written])
+            with landed_rows(spark, [f"file:{path}"], multi_line) as (df, _):
+                assert rows(df, "id", "a", "b") == sorted(written, key=repr)
 
 
 def test_many_headers_are_read_in_one_scan(spark, scratch):
@@ -296,8 +295,8 @@ def test_replayed_silver_batch_counts_once(spark, layer):
     )
     refined = refine_stream(bronze, spec)
     location = f"{layer['warehouse']}/{layer['ns']}/silver_customers"
-    write_batch(refined, 0, spec, location)
-    write_batch(refined, 0, spec, location)
+    write_batch(refined, 0, spec.target_table, location)
+    write_batch(refined, 0, spec.target_table, location)
     assert rows(tables.read_data(spark, spec.target_table), "customer_id", "customer_unique_id") == [("c1", "u1")]
 
 
@@ -332,3 +331,39 @@ def test_tables_come_back_after_the_catalog_forgets_them(spark, layer):
     run_bronze_layer(spark, cfg, wh)
     bronze = tables.read_data(spark, table)
     assert rows(bronze, "customer_id", "customer_zip_code_prefix") == sorted([("c1", "01234"), ("c2", None)], key=repr)
+
+
+def test_quarantine_keeps_rejected_rows_whole(spark, scratch):
+    ns = "q" + os.path.basename(scratch).replace("-", "_").lower()
+    raw = default_layer_config(f"{scratch}/landing", f"{scratch}/checkpoints", ns, ("customers",), quarantine=True)
+    raw["bronze"]["customers"]["max_bytes_per_trigger"] = 1
+    config = load_config(raw)
+    lines = ["c1, u1 ,Alpha,AA", ",u2,Beta,BB", "c3,,  Gamma,CC"]
+    for n, row in enumerate(lines * 2):
+        write(f"{scratch}/landing/customers/d{n}.csv", customers_csv(row), mtime=1_700_000_000 + n)
+    for _ in range(2):
+        run_bronze_layer(spark, config, f"{scratch}/warehouse")
+        run_silver_layer(spark, config, f"{scratch}/warehouse")
+    # A batch was limited to one file.
+    assert tables.fresh_table(spark, f"{ns}.bronze_customers").select("batch_id").distinct().count() == 6
+    silver = tables.read_data(spark, f"{ns}.silver_customers")
+    assert rows(silver, "customer_id", "customer_unique_id") == [("c1", "u1")] * 2
+    rejected = tables.read_data(spark, f"{ns}.rejected_customers")
+    assert rows(rejected, "customer_id", "customer_unique_id", "customer_city", "_rejected_by") == [
+        ("c3", None, "  Gamma", "customer_unique_id"), ("c3", None, "  Gamma", "customer_unique_id"),
+        (None, "u2", "Beta", "customer_id"), (None, "u2", "Beta", "customer_id"),
+    ]
+
+
+def test_marts_from_latest_orders_count_each_order_once(spark, scratch):
+    from strata.streaming.refresh import full_refresh
+
+    ns = "l" + os.path.basename(scratch).replace("-", "_").lower()
+    retail_files(f"{scratch}/landing", "d1", mtime=1_700_000_000, **DAY1)
+    retail_files(f"{scratch}/landing", "d2", mtime=1_700_086_400, **DAY2)
+    config = load_config(default_layer_config(f"{scratch}/landing", f"{scratch}/checkpoints", ns))
+    items = {}
+    for latest in (False, True):
+        full_refresh(spark, config, ns, f"{scratch}/warehouse", latest_orders=latest)
+        items[latest] = spark.table(f"{ns}.gold_sales_summary").agg({"total_items_sold": "sum"}).first()[0]
+    assert items[True] < items[False] == 7
