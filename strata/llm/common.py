@@ -44,6 +44,17 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
+def excerpt(text: str | Column, chars: int, pieces: int = 20) -> Column:
+    """A text of at most ``chars`` characters as it is; of a longer one, so many from evenly spaced pieces."""
+    text = F.col(text) if isinstance(text, str) else text
+    size = chars // pieces
+    step = (F.length(text) - size) / (pieces - 1)
+    parts = F.transform(
+        F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(size))
+    )
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(parts, " "))
+
+
 SAMPLE_PARTS = 64
 
 

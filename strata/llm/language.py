@@ -12,20 +12,20 @@ switches language is filed under the one it opens in, if that holds a quarter of
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import sample_per_class, utf8
+from .common import excerpt, sample_per_class, utf8
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 OPENING_SHARE = 0.25
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # ASCII letters in lower case and all non-ASCII bytes; the rest separates words.
 LETTER_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 RESULT = "struct<language:string,share:double,languages:array<struct<language:string,share:double>>>"
@@ -37,7 +37,7 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(raw, np.uint8)
     wide = data.astype(np.uint32)
     grams = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) & (BUCKETS - 1)
-    starts = np.flatnonzero(data[:-2] == 32)[:-1]
+    starts = np.flatnonzero(data[:-2] == 32)
     return grams[: len(raw) - 3], starts
 
 
@@ -51,8 +51,6 @@ class Languages:
         if not self.names or not text or not LETTER.search(text):
             return []
         grams, starts = trigrams(text)
-        if not len(starts):
-            return []
         per_word = np.add.reduceat(self.log_likelihood.take(grams, axis=0), starts, axis=0)
         chosen = [int(per_word.sum(axis=0).argmax())]
         shares, total = np.ones(1), float(per_word[:, chosen[0]].sum())
@@ -100,13 +98,16 @@ def learn(rows: list[tuple[str | None, str]]) -> Languages:
 
 
 def fit(docs: DataFrame, per_language: int = 500, max_chars: int = 20_000) -> Languages:
-    """Learn from the first ``max_chars`` characters of at most ``per_language`` documents of each non-null ``lang``."""
+    """Learn from at most ``per_language`` documents of each non-null ``lang``.
+
+    Of a document with more than ``max_chars`` characters, so many are taken from all over it.
+    """
     known = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     known = known.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     # Ids first, so that only the chosen texts leave the scan; their number is bounded.
     chosen = sample_per_class(known.select("lang", "doc_id"), "lang", "doc_id", per_language)
     rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-    rows = rows.withColumn("text", F.substring("text", 1, max_chars))
+    rows = rows.withColumn("text", excerpt("text", max_chars))
     return learn([(r["text"], r["lang"]) for r in rows.select("text", "lang").toArrow().to_pylist()])
 
 

@@ -30,7 +30,7 @@ CAPACITY = 2048
 
 # ASCII letters in lower case and ASCII white space as spaces: neither changes a token.
 PLAIN = np.array([32 if c in b" \t\r\n" else c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-LETTER = np.array([97 <= c <= 122 or c >= 128 for c in range(256)])
+LETTER = np.array([97 <= c <= 122 for c in range(256)])
 STOP = np.array([c in b".," for c in range(256)])
 # Words whose ids a worker remembers at once.
 REMEMBERED = 1_200_000
@@ -42,8 +42,8 @@ class WordTokenizer:
     """Token ids of whole texts, for tokenizers that ignore case and white space.
 
     Such a tokenizer treats every white-space separated word on its own, and a full stop
-    or comma that ends a word as well, so each distinct word is encoded once and its ids
-    are remembered.
+    or comma that ends a word after an ASCII letter as well, so each distinct word is encoded
+    once and its ids are remembered.
     """
 
     def __init__(self, path: str):

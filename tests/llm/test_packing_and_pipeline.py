@@ -64,6 +64,21 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert packing.pack(docs.where("false"), tokenizer_path()).count() == 0
 
 
+def test_ids_of_any_text_are_the_tokenizers():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    rng = random.Random(9)
+    parts = ["the", "Hats", " ", " ", "\n", ".", ",", "…", "”", "“", "😀", "é", "\u0130", "e\u0301", "日本", "ß", "'s", "4", "-", "\u200b", "²"]
+    texts = ["“the hats”.", "wait…, then", "ok 😀.", "\u0130."]
+    texts += ["".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
+    texts += ["".join(chr(rng.choice([rng.randint(1, 0x2FF), rng.randint(0x2000, 0x2BFF)])) for _ in range(5)) + rng.choice(".,") for _ in range(10_000)]
+    ids, ends = packing.WordTokenizer(tokenizer_path()).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, a, b, p in zip(texts, ends, ends[1:], plain) if ids[a:b].tolist() != p.ids]
+    assert not wrong, wrong[:5]
+
+
 def test_stages(spark, scratch):
     rng = random.Random(3)
     pool = [a + b for a in "bdfgklmnprst" for b in ("ala", "emi", "oru", "ani")]
@@ -99,3 +114,11 @@ def test_texts_stay_without_known_languages(spark, scratch):
     docs = spark.createDataFrame(long, "doc_id long, text string, lang string")
     assert language.fit(docs).names == ["en", "fr"]
     assert corpus_pipeline.keep_known_languages(spark, docs, scratch).count() == 3
+
+
+def test_one_word_and_unspaced_texts_stay(spark, scratch):
+    rows = [(1, "the words of a text", "en"), (2, "これは日本語の文章です。", "ja"), (3, "words", None), (4, "日本語の文章", None)]
+    docs = spark.createDataFrame([*rows, (5, "5² ½", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()} == {1, 2, 3, 4}
+    found = language.identify(docs, language.fit(docs)).select("doc_id", "language.language").collect()
+    assert dict(map(tuple, found)) == {1: "en", 2: "ja", 3: "en", 4: "ja", 5: "und"}
