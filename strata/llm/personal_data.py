@@ -237,13 +237,20 @@ def train(texts: list[str], epochs: int = 6) -> SegmentModel:
 
 
 def fit(docs: DataFrame, sample: int = 300, max_chars: int = 5_000) -> SegmentModel:
-    """Train on ``sample`` documents that hold digits or at-signs, none over ``max_chars``."""
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(
-        F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars)
-    )
+    """Train on ``sample`` documents that hold digits or at-signs.
+
+    Of a document with more than ``max_chars`` characters, stretches around such characters
+    are taken from all over it, of about that length together.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
     # Ids first: every task then offers a few numbers, not whole texts.
     chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = texts.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").collect()
+    rows = texts.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+    stretches = F.regexp_extract_all("text", F.lit(r"[^\n]{0,80}[0-9@][^\n]{0,80}"), F.lit(0))
+    every = F.ceil(F.size("stretches") * 100 / max_chars)
+    some = F.array_join(F.filter("stretches", lambda _, at: at % every == 0), "\n")
+    rows = rows.withColumn("stretches", F.when(F.length("text") > max_chars, stretches))
+    rows = rows.select("doc_id", F.coalesce(some, "text").alias("text")).collect()
     return train([row.text for row in sorted(rows, key=lambda r: (str(r.doc_id), r.text))])
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import sample_per_class, utf8
+from .common import excerpt, sample_per_class, utf8
 
 WIDTH = 5
 FILTERS = 12
@@ -133,10 +133,11 @@ def fit(
     labels: DataFrame,
     label: str = "quality",
     per_class: int = 1000,
-    max_bytes: int = 20_000,
+    max_chars: int = 20_000,
 ) -> Network:
-    """Train on at most ``per_class`` documents of each label, none over ``max_bytes``.
+    """Train on at most ``per_class`` documents of each label.
 
+    Of a document with more than ``max_chars`` characters, so many are taken from all over it.
     Rows with a null id or label are not used; other columns are ignored.
     """
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_y")).where(
@@ -148,8 +149,7 @@ def fit(
     rows = (
         docs.select(F.col("doc_id").alias("_doc"), F.col("text").cast("string").alias("_text"))
         .join(chosen, F.col("_doc") == F.col("_id"))
-        .where(F.coalesce(F.octet_length("_text"), F.lit(0)) <= max_bytes)
-        .select("_id", "_text", "_y")
+        .select("_id", excerpt("_text", max_chars).alias("_text"), "_y")
         .toArrow()
         .to_pylist()
     )

@@ -114,3 +114,21 @@ def test_segments_far_into_a_stretch_of_digits():
             text = f"7 {'word 1 and ' * 20}"[:gap].rstrip("1") + f" x {span} now"
             start = text.index(span)
             assert (kind, start, start + len(span)) in personal_data.find_spans(text, model)[1], text
+
+
+def test_models_learn_from_long_texts_alone(spark):
+    """Contact details are made up for the test."""
+    rng = random.Random(8)
+    filler = "some words without any figures in them\n"
+    rows = []
+    for n in range(40):
+        good = n % 2
+        body = "".join(rng.choice(["clear prose here. ", "more of it. "] if good else ["@@## $$ ", "%% && !! "]) for _ in range(3000))
+        rows.append((n, body, good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = quality.score(docs, quality.fit(docs, docs.drop("text"))).collect()
+    assert all((r.quality_score > 0.5) == bool(r.quality) for r in scores)
+    calls = [(n, filler * 200 + f"Call +1 {rng.randint(200, 999)} 555 {rng.randint(1000, 9999)} now\n" * 5 + filler * 50) for n in range(40)]
+    model = personal_data.fit(spark.createDataFrame(calls, "doc_id long, text string"))
+    text = "Call (988) 555-2485 now"
+    assert ("phone", 5, 19) in personal_data.find_spans(text, model)[1]
