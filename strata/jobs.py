@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import landing_profile as profile
 from .plans import catalog, deliveries, order_reports, trips
+from .plans import sales_facts as facts
 from .retail import ENTITIES
 from .session import new_run_dir
 
@@ -74,6 +75,10 @@ def relanded_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.relanded_files({e: landed(spark, source_dir, e) for e in ENTITIES})
 
 
+def sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.sales_facts({e: landed(spark, source_dir, e) for e in ENTITIES})
+
+
 def landed_column_history(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {e: landed(spark, source_dir, e) for e in ENTITIES}
     columns = {e: [c for c in f.columns if c not in ("source_file", "landed_at")] for e, f in frames.items()}

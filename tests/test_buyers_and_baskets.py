@@ -1,8 +1,10 @@
 """Baskets, lost keys, cohorts, cities, the catalog's history and relanded files on small rows."""
 
 from helpers import frame
+from pyspark.sql import functions as F
 
-from strata.plans import baskets, buyers, catalog, deliveries, lost_keys
+from strata.plans import baskets, buyers, catalog, deliveries, lost_keys, recommendations, sales_facts
+from strata.retail import ENTITY_COLUMNS
 
 ORDERS = "order_id, customer_id, order_status, order_purchase_timestamp"
 ITEMS = "order_id, order_item_id, product_id, price, freight_value"
@@ -103,3 +105,45 @@ def test_relanded_files_hold_the_same_lines(spark):
     header = "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, source_file, landed_at"
     found = deliveries.relanded_files({"customers": frame(spark, header, rows)}).collect()
     assert {(r.source_file, r.original_file, r.rows) for r in found} == {("long name", "name", 3), ("later", "name", 3)}
+
+
+def test_recommendations_leave_out_what_buyers_have(spark):
+    people = frame(spark, CUSTOMERS, [(f"c{n}", "u1" if n < 2 else f"u{n}", None, None) for n in range(5)])
+    bought = {"c0": "ab", "c1": "c", "c2": "abd", "c3": "bd", "c4": "z"}
+    heads = frame(spark, ORDERS, [(f"o{c}", c, "delivered", "2023-01-01 00:00:00") for c in bought])
+    lines = frame(spark, ITEMS, [(f"o{c}", str(n), p, "1.00", None) for c, ps in bought.items() for n, p in enumerate(ps)])
+    got = [tuple(r) for r in recommendations.recommended_products(people, heads, lines).collect()]
+    # b and d share two of three orders, a and d one of three, a and b two of three.
+    assert sorted(got) == [("u1", 1, "d", "b", 2 / 3), ("u3", 1, "a", "b", 2 / 3)]
+
+
+def test_facts_take_each_item_once_with_the_category_of_its_day(spark):
+    day = "2023-05-0{} 12:00:00".format
+
+    def landed(entity, rows):
+        names = [*ENTITY_COLUMNS[entity], "landed_at"]
+        full = [tuple(row.get(n) for n in names) for row in rows]
+        return frame(spark, ", ".join(names), full).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+
+    order = {"order_id": "o", "customer_id": "c", "order_status": "delivered", "order_purchase_timestamp": day(3)}
+    item = {"order_id": "o", "order_item_id": "1", "product_id": "p", "price": "1.005"}
+    tables = {
+        "orders": landed("orders", [
+            order | {"landed_at": day(3)}, order | {"landed_at": day(4), "order_status": "shipped"},
+            order | {"order_id": "gone", "landed_at": day(3)}, order | {"order_id": "gone", "order_status": "canceled", "landed_at": day(5)},
+            order | {"order_id": "early", "order_purchase_timestamp": "2022-01-01 00:00:00", "landed_at": day(3)},
+        ]),
+        "order_items": landed("order_items", [
+            item | {"landed_at": day(3)}, item | {"landed_at": day(4), "price": "2.00"}, item | {"order_id": "gone", "landed_at": day(3)},
+            item | {"order_id": "early", "landed_at": day(3)}, item | {"order_item_id": "2", "product_id": "unknown", "landed_at": day(3)},
+        ]),
+        "products": landed("products", [
+            {"product_id": "p", "product_category_name": kind, "landed_at": day(n)} for n, kind in ((1, "old"), (2, "then"), (4, "now"))
+        ]),
+        "customers": landed("customers", [{"customer_id": "c", "customer_unique_id": " u ", "landed_at": day(1)}]),
+    }
+    got = {(r.order_id, r.order_item_id): (r.order_status, r.customer_unique_id, r.product_category_name, r.price)
+           for r in sales_facts.sales_facts(tables).collect()}
+    assert got == {
+        ("o", "1"): ("shipped", "u", "then", 2.0), ("o", "2"): ("shipped", "u", None, 1.01), ("early", "1"): ("delivered", "u", "old", 1.01),
+    }

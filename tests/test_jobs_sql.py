@@ -5,7 +5,7 @@ import pytest
 from helpers import same_rows
 from strata import jobs
 from strata.plans import landing_profile as profile
-from strata.plans import catalog, deliveries, trips
+from strata.plans import catalog, deliveries, sales_facts, trips
 
 CASES = {
     "valid_orders": (jobs.valid_orders, profile.VALID_ORDERS_SQL),
@@ -18,6 +18,7 @@ CASES = {
     "landed_column_history": (jobs.landed_column_history, profile.LANDED_COLUMN_HISTORY_SQL),
     "product_history": (jobs.product_history, catalog.PRODUCT_HISTORY_SQL),
     "relanded_files": (jobs.relanded_files, deliveries.relanded_files_sql()),
+    "sales_facts": (jobs.sales_facts, sales_facts.SALES_FACTS_SQL),
     "trips_snapshot": (jobs.trips_snapshot, trips.TRIPS_SNAPSHOT_SQL),
     "fare_by_zone": (jobs.fare_by_zone, trips.FARE_BY_ZONE_SQL),
 }
