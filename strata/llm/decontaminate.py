@@ -12,6 +12,10 @@ any number of items works in fixed memory.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,68 +24,85 @@ from .common import stash, words
 
 WINDOW = 10
 # Bytes of benchmark text searched for in one pass over the documents.
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 
 HITS = "array<struct<start:int,end:int,items:array<string>>>"
 RESULT = f"struct<n_words:bigint,hits:{HITS}>"
 
 
 class PhraseIndex:
-    """Shift tables and suffix buckets for phrases of one length."""
+    """Shift table and suffix buckets for all runs of ``length`` words within some items.
+
+    Words are numbers, and a run is its first place in ``text``, the items' words in a row, so
+    the index takes few objects beside one shift for each pair of neighbouring words.
+    """
 
-    def __init__(self, length: int, phrases: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, numbers: dict[bytes, int], items: list[tuple[str | None, list[int]]]):
         self.length = length
-        self.block = min(2, length)
-        self.default = length - self.block + 1
-        self.shift: dict = {}
-        self.buckets: dict = {}
-        for phrase, items in phrases.items():
-            for end in range(self.block, length + 1):
-                key = self._key(phrase, end)
-                jump = length - end
-                if jump < self.shift.get(key, self.default):
-                    self.shift[key] = jump
-            self.buckets.setdefault(self._key(phrase, length), []).append((list(phrase), sorted(items)))
-
-    def _key(self, tokens, end: int):
-        return tokens[end - 1] if self.block == 1 else (tokens[end - 2], tokens[end - 1])
+        self.numbers = numbers
+        self.pairs = length > 1
+        self.names = [name for name, _ in items]
+        self.text = array("i", (word for _, text in items for word in text))
+        sizes = np.array([len(text) for _, text in items])
+        self.begins = array("q", (np.cumsum(sizes) - sizes).tolist())
+        runs = np.concatenate([begin + np.arange(size - length + 1) for begin, size in zip(self.begins, sizes, strict=True)])
+
+        # Later ends of a run leave shorter jumps, which overwrite the longer ones.
+        self.shift: dict[int, int] = {}
+        for end in range(2 if self.pairs else 1, length):
+            self.shift.update(dict.fromkeys(np.unique(self._keys(runs, end)).tolist(), length - end))
+        # Where a run may end, a negative number names the bucket of runs with these last words.
+        last = self._keys(runs, length)
+        order = np.argsort(last, kind="stable")
+        keys, bounds = np.unique(last[order], return_index=True)
+        self.shift.update(zip(keys.tolist(), range(-1, -len(keys) - 1, -1), strict=True))
+        self.runs = array("q", runs[order].tolist())
+        self.bounds = array("q", [*bounds.tolist(), len(runs)])
+
+    def _keys(self, runs: np.ndarray, end: int) -> np.ndarray:
+        text = np.frombuffer(self.text, np.int32).astype(np.int64)
+        key = text[runs + end - 1]
+        return key + text[runs + end - 2] * len(self.numbers) if self.pairs else key
 
     def search(self, tokens: list[bytes]):
         """Yield (start, end, items) of every occurrence."""
-        length, default, shift, one = self.length, self.default, self.shift.get, self.block == 1
+        length, number, shift, base = self.length, self.numbers.get, self.shift.get, len(self.numbers)
+        default = length - 1 if self.pairs else length
         last, at = len(tokens), length
         while at <= last:
-            key = tokens[at - 1] if one else (tokens[at - 2], tokens[at - 1])
-            jump = shift(key, default)
-            if jump:
+            key = number(tokens[at - 1])
+            if key is not None and self.pairs:
+                before = number(tokens[at - 2])
+                key = None if before is None else before * base + key
+            jump = default if key is None else shift(key, default)
+            if jump > 0:
                 at += jump
                 continue
-            start = at - length
-            for phrase, items in self.buckets[key]:
-                if tokens[start:at] == phrase:
-                    yield start, at, items
+            found = [number(word, -1) for word in tokens[at - length : at]]
+            if -1 not in found:
+                found = array("i", found)
+                same = [r for r in self.runs[self.bounds[-jump - 1] : self.bounds[-jump]] if self.text[r : r + length] == found]
+                if same:
+                    owners = {self.names[bisect_right(self.begins, run) - 1] for run in same}
+                    yield at - length, at, owners - {None}
             at += 1
 
 
 def build_indexes(items: list[tuple[str | None, str | None]], window: int) -> list[PhraseIndex]:
     """One index per phrase length; items without words give none."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item_id, text in items:
-        tokens = words(text)
-        length = min(window, len(tokens))
-        if not length:
-            continue
-        for start in range(len(tokens) - length + 1):
-            owners = by_length.setdefault(length, {}).setdefault(tuple(tokens[start : start + length]), set())
-            if item_id is not None:
-                owners.add(item_id)
-    return [PhraseIndex(length, phrases) for length, phrases in sorted(by_length.items())]
+    numbers: dict[bytes, int] = {}
+    by_length: dict[int, list[tuple[str | None, list[int]]]] = {}
+    for name, text in items:
+        tokens = [numbers.setdefault(word, len(numbers)) for word in words(text)]
+        if tokens:
+            by_length.setdefault(min(window, len(tokens)), []).append((name, tokens))
+    return [PhraseIndex(length, numbers, group) for length, group in sorted(by_length.items())]
 
 
-def merge_hits(hits: list[tuple[int, int, list[str]]]) -> list[dict]:
+def merge_hits(hits: list[tuple[int, int, set[str]]]) -> list[dict]:
     """Occurrences as disjoint word ranges in order, each with all its items."""
     merged: list[dict] = []
-    for start, end, items in sorted(hits):
+    for start, end, items in sorted(hits, key=lambda hit: hit[:2]):
         if merged and start < merged[-1]["end"]:
             merged[-1]["end"] = max(end, merged[-1]["end"])
             merged[-1]["items"].update(items)

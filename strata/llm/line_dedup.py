@@ -9,13 +9,17 @@ partner allows.  Candidates are verified with a banded bit-parallel edit distanc
 
 Lines that share a segment are first compared with one of them only.  The full set of
 pairs is then formed just where that left lines of a segment in different groups.
+
+Long lines hold whole paragraphs, of which often only a part repeats.  What the comparison
+of lines leaves is therefore compared by sentence as well: runs of sentences that all stand
+elsewhere go once they are long enough for a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import small_or_shuffled, stash
@@ -27,6 +31,10 @@ EDITS = 2
 MIN_CHARS = 40
 COMMON_DOCS = 20
 CHANCE_CHARS = 15
+# Repeated sentences in a row make a passage from so many characters on, some 40 words.
+PASSAGE_CHARS = 200
+# A sentence ends before white space, which so stays with the next one, or at a full-width mark.
+SENTENCE_END = r"(?<=[.!?…])(?=\s)|(?<=[。！？])"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -182,22 +190,53 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
 def common_short_lines(lines: DataFrame) -> DataFrame:
     """``id`` of the short lines that too many documents hold for chance.
 
-    ``lines`` has ``_key``, ``id``, ``line`` and ``size``; those without a letter, such as rules
+    ``lines`` has ``_key``, ``id``, ``size`` and ``wordy``; those without a letter, such as rules
     and brackets, give a text its structure and don't count.
     """
     needed = F.lit(COMMON_DOCS) * F.pow(F.lit(2), F.greatest(F.lit(CHANCE_CHARS) - F.col("size"), F.lit(0)))
-    held = lines.where(F.col("line").rlike(r"\p{L}")).groupBy("id", "size").agg(F.count_distinct("_key").alias("docs"))
+    held = lines.where("wordy").groupBy("id", "size").agg(F.count_distinct("_key").alias("docs"))
     return held.where(F.col("docs") >= needed).select("id")
 
 
+def repeated_passages(lines: DataFrame, min_chars: int) -> DataFrame:
+    """``_key``, ``number`` and ``sentence`` (its place in the line, from 0) of repeated passages.
+
+    ``lines`` has ``_key``, ``number`` and ``sentences``, an array of ``id`` and ``size``.  The first
+    place of a sentence always stays, so every sentence is left somewhere.
+    """
+    places = lines.select("_key", "number", F.posexplode("sentences").alias("sentence", "s"))
+    places = places.select("_key", "number", "sentence", "s.id", "s.size")
+    place = F.struct("_key", "number", "sentence")
+    counted = places.groupBy("id").agg(F.count("number").alias("n"), F.min(place).alias("first"))
+    repeated = stash(counted.where("n > 1").select("id", "first"), "repeated-sentences")
+    later = places.join(small_or_shuffled(repeated), "id").where(place != F.col("first"))
+    later = later.dropDuplicates(["_key", "number", "sentence"])
+    order = Window.partitionBy("_key", "number").orderBy("sentence")
+    run = Window.partitionBy("_key", "number", "run")
+    return (
+        later.withColumn("run", F.col("sentence") - F.row_number().over(order))
+        .withColumn("chars", F.sum("size").over(run))
+        .where(F.col("chars") >= min_chars)
+        .select("_key", "number", "sentence")
+    )
+
+
 def repeated_lines(
-    docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    edits: int = EDITS,
+    min_chars: int = MIN_CHARS,
+    key: str = "doc_id",
+    text: str = "text",
+    passage_chars: int = PASSAGE_CHARS,
 ) -> DataFrame:
-    """The key of each document that loses lines, and ``removed``, their numbers from 0.
+    """The key of each document that loses text, ``removed``, the numbers of its lines that go,
+    and ``cut``, the ``sentences`` that go from others, by line ``number``; all from 0.
 
     Of all lines at most ``edits`` apart, directly or through others, the first stays: that
     of the smallest key, then the earliest in the text.  Lines are split at ``\\n``.  Those under
-    ``min_chars`` characters only go if they are exactly the same in many documents.
+    ``min_chars`` characters only go if they are exactly the same in many documents.  Of the
+    lines that stay, consecutive sentences go if each stands in an earlier place, too, and
+    they have ``passage_chars`` characters together.
     """
     whole = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
     every = (
@@ -206,7 +245,22 @@ def repeated_lines(
         .withColumn("id", F.xxhash64("line"))
     )
     lines = every.where(F.col("size") >= min_chars)
-    counted = lines.groupBy("id").agg(F.count("number").alias("n"), F.min("_key").alias("first"))
+    hashed = F.transform(
+        F.split("line", SENTENCE_END), lambda s: F.struct(F.xxhash64(F.trim(s)).alias("id"), F.length(s).alias("size"))
+    )
+    # Everything but the near comparison needs hashes alone.
+    known = stash(
+        every.select(
+            "_key",
+            "number",
+            "id",
+            "size",
+            F.when(F.col("size") < min_chars, F.col("line").rlike(r"\p{L}")).alias("wordy"),
+            F.when(F.col("size") >= passage_chars, hashed).alias("sentences"),
+        ),
+        "line-hashes",
+    )
+    counted = known.where(F.col("size") >= min_chars).groupBy("id").agg(F.count("number").alias("n"), F.min("_key").alias("first"))
     repeated = stash(counted.where("n > 1").select("id", "first"), "repeated-lines")
     once = lines.join(small_or_shuffled(repeated), "id", "left").where("first IS NULL OR first = _key")
     groups = near_lines(once.select("id", "line", "size"), edits)
@@ -214,33 +268,55 @@ def repeated_lines(
     affected = repeated.select("id").join(groups, F.col("id") == F.col("node"), "full").select(
         F.coalesce("id", "node").alias("id"), F.coalesce("component", "id").alias("group")
     )
-    common = common_short_lines(every.where(F.col("size") < min_chars)).select("id", F.col("id").alias("group"))
+    common = common_short_lines(known.where(F.col("size") < min_chars)).select("id", F.col("id").alias("group"))
     affected = stash(affected.unionByName(common), "line-classes")
-    places = every.select("_key", "number", "id").join(small_or_shuffled(affected), "id")
+    places = known.select("_key", "number", "id").join(small_or_shuffled(affected), "id")
     places = stash(places.select("_key", "number", "group"), "line-places")
     first = places.groupBy("group").agg(F.min(F.struct("_key", "number")).alias("kept"))
-    return (
-        places.join(first, "group")
-        .where((F.col("_key") != F.col("kept._key")) | (F.col("number") != F.col("kept.number")))
-        .groupBy(F.col("_key").alias(key))
-        .agg(F.array_sort(F.collect_set("number")).alias("removed"))
+    gone = places.join(first, "group").where((F.col("_key") != F.col("kept._key")) | (F.col("number") != F.col("kept.number")))
+    gone = stash(gone.select("_key", "number").distinct(), "lines-gone")
+
+    long = known.where("sentences IS NOT NULL").select("_key", "number", "sentences")
+    passages = repeated_passages(long.join(small_or_shuffled(gone), ["_key", "number"], "left_anti"), passage_chars)
+    cut = passages.groupBy("_key", "number").agg(F.array_sort(F.collect_set("sentence")).alias("sentences"))
+    cut = cut.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("number", "sentences"))).alias("cut"))
+    removed = gone.groupBy("_key").agg(F.array_sort(F.collect_list("number")).alias("removed"))
+    return removed.join(cut, "_key", "full").select(
+        F.col("_key").alias(key),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+        F.coalesce("cut", F.array().cast("array<struct<number:int,sentences:array<int>>>")).alias("cut"),
     )
 
 
 def remove_repeated_lines(
-    docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    edits: int = EDITS,
+    min_chars: int = MIN_CHARS,
+    key: str = "doc_id",
+    text: str = "text",
+    passage_chars: int = PASSAGE_CHARS,
 ) -> DataFrame:
-    """``docs`` without the lines that ``repeated_lines`` finds; all columns are kept.
+    """``docs`` without the lines and passages that ``repeated_lines`` finds; all columns are kept.
 
     Texts that lose nothing stay exactly as they are, null and empty ones too, and rows with
     a null key.  A document all of whose lines go keeps its row with an empty text.  Rows
-    that repeat a key count as one document and lose the same line numbers.
+    that repeat a key count as one document and lose the same lines.
     """
-    removed = stash(repeated_lines(docs, edits, min_chars, key, text), "removed-lines")
-    removed = removed.select(F.col(key).alias("_removed_key"), F.col("removed").alias("_removed"))
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line, number: ~F.array_contains("_removed", number))
+    found = stash(repeated_lines(docs, edits, min_chars, key, text, passage_chars), "removed-lines")
+    found = found.select(F.col(key).alias("_removed_key"), F.col("removed").alias("_removed"), F.col("cut").alias("_cut"))
+
+    def left(line: Column, number: Column) -> Column:
+        """What stays of a line; null, which joining passes over, if nothing does."""
+        cut = F.flatten(F.transform(F.filter("_cut", lambda c: c["number"] == number), lambda c: c["sentences"]))
+        rest = F.filter(F.split(line, SENTENCE_END), lambda sentence, at: ~F.array_contains(cut, at))
+        shortened = _let(F.ltrim(F.array_join(rest, "")), lambda rest: F.when(rest != "", rest))
+        return F.when(~F.array_contains("_removed", number), F.when(F.size(cut) == 0, line).otherwise(shortened))
+
     return (
-        docs.join(removed, F.col(key) == F.col("_removed_key"), "left")
-        .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+        docs.join(found, F.col(key) == F.col("_removed_key"), "left")
+        .withColumn(
+            text,
+            F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(F.transform(F.split(text, "\n"), left), "\n")),
+        )
         .select(*docs.columns)
     )

@@ -154,6 +154,41 @@ def test_short_lines_of_many_documents_go(spark):
     assert left[104] == "Only in some documents" and left[200] == rows[-1][1]
 
 
+def test_passages_inside_long_lines_go(spark):
+    rng = random.Random(6)
+
+    def sentence(words=10):
+        return " ".join("".join(rng.choice("abcdeé") for _ in range(5)) for _ in range(words)) + "."
+
+    passage = [sentence() for _ in range(13)]  # a line of 130 words
+    changed = [*passage[:6], passage[6].replace(" ", " new ", 1), *passage[7:]]
+    own = [sentence() for _ in range(6)]
+    single = " ".join([own[0], passage[0], own[1], passage[1], own[2]])  # no two repeated sentences in a row
+    chinese = "".join(rng.choice("天地人山水火") for _ in range(120)) + "。"
+    rows = [
+        (1, " ".join(passage)),
+        (2, "Title\n" + " ".join(changed) + "\nend"),
+        (3, f"{own[3]} {' '.join(passage[2:9])}  {own[4]}"),
+        (4, single),
+        (5, " ".join(passage[3:8])),
+        (6, chinese * 2 + "天。"),
+        (7, "地。" + chinese * 2),
+        (7, "地。" + chinese * 2),
+        (8, None),
+    ]
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {
+        1: rows[0][1],
+        2: f"Title\n{changed[6]}\nend",
+        3: f"{own[3]}  {own[4]}",
+        4: single,
+        5: "",
+        6: rows[5][1],  # the repeated sentence alone is too short for a passage
+        7: "地。",
+        8: None,
+    }
+
+
 def test_page_text(spark):
     page = "<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>{}<footer>&copy;</footer></body>"
     article = "<article><h1>One &amp; two</h1><p>a <b>b</b>\n c<p>d<script>'</p>'</script><aside>no</aside></article><div id=comments>me</div>"
