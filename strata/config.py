@@ -50,6 +50,9 @@ class BronzeEntity:
     max_bytes_per_trigger: int | None = None
     # Whether quoted fields may hold line breaks; such files are not split.
     multi_line: bool = False
+    # Where lines are kept whose field count differs from their header's; without it
+    # missing fields are NULL and surplus ones are cut.
+    misaligned_table: str | None = None
 
 
 @dataclass(frozen=True)
@@ -116,6 +119,8 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
         where = f"bronze.{entity}"
         if not isinstance(entry, Mapping):
             raise ConfigError(f"{where}: expected a mapping")
+        if entry.get("multi_line") and entry.get("misaligned_table"):
+            raise ConfigError(f"{where}: 'misaligned_table' needs files with one record a line")
         bronze.append(
             BronzeEntity(
                 entity=entity,
@@ -125,6 +130,7 @@ def parse_config(raw: Mapping[str, Any]) -> LayerConfig:
                 max_files_per_trigger=int(entry.get("max_files_per_trigger", 1000)),
                 max_bytes_per_trigger=int(entry.get("max_bytes_per_trigger") or 0) or None,
                 multi_line=_flag(entry, "multi_line", where),
+                misaligned_table=_optional(entry, "misaligned_table", where),
             )
         )
     silver = []

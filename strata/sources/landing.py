@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 SOURCE_FILE = "_source_file"
 SOURCE_TIME = "_source_modified"
+# Of a line that doesn't fit its header: its text and both field counts; NULL for other lines.
+MISALIGNED = "_misaligned"
 
 # Characters Hadoop treats as glob syntax in a path; they are escaped so a
 # landed file name holding them is read literally.
@@ -61,6 +63,12 @@ def parse_header(line: str) -> list[str]:
     return [name or f"_c{at}" for at, name in enumerate(names)]
 
 
+def count_fields(line: str) -> F.Column:
+    """Fields of a CSV line: commas inside quoted fields don't split it."""
+    unquoted = F.regexp_replace(line, r'(^|,)"(?:[^"]++|"")*+"', "$1")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+
+
 def bind_columns(headers: Sequence[Sequence[str]]) -> tuple[list[str], list[list[int | None]]]:
     """All columns in the order first seen, and for each header the position it
     has each of them at.
@@ -88,8 +96,8 @@ def landed_rows(
     """Rows of landed CSV files bound by header name.
 
     Yields the rows (None when no file has a header) and the data columns in the
-    order first seen.  Beside those, a row has its file (``SOURCE_FILE``) and the
-    file's modification time (``SOURCE_TIME``).
+    order first seen.  Beside those, a row has its file (``SOURCE_FILE``), the
+    file's modification time (``SOURCE_TIME``) and, unless ``multi_line``, ``MISALIGNED``.
 
     The files are read as text a single time and kept (memory, then disk) for the
     duration of the block: header lines are found in that text, and every other
@@ -123,8 +131,8 @@ def landed_rows(
         columns, places = bind_columns(headers)
         # One row per file: bounded by the files per call.
         bound = spark.createDataFrame(
-            [(head[SOURCE_FILE], head["at"], at) for head, at in zip(heads, places, strict=True)],
-            f"`{SOURCE_FILE}` STRING, _head_pos BIGINT, _places ARRAY<INT>",
+            [(head[SOURCE_FILE], head["at"], at, len(h)) for head, at, h in zip(heads, places, headers, strict=True)],
+            f"`{SOURCE_FILE}` STRING, _head_pos BIGINT, _places ARRAY<INT>, _width INT",
         )
         names = [f"_f{at}" for at in range(max(map(len, headers)))]
         schema = ", ".join(f"{name} STRING" for name in names)
@@ -143,7 +151,14 @@ def landed_rows(
             parsed = body.withColumn("_record", F.from_csv("value", schema, CSV_OPTIONS))
             records = parsed.withColumn("_fields", F.array(*[F.col("_record")[name] for name in names]))
         values = [F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns)]
-        yield records.select(*values, SOURCE_FILE, SOURCE_TIME), columns
+        extra = []
+        if not multi_line:
+            found = count_fields("value")
+            line = F.struct(
+                F.col("value").alias("line_text"), F.col("_width").alias("fields_expected"), found.alias("fields_found")
+            )
+            extra.append(F.when(found != F.col("_width"), line).alias(MISALIGNED))
+        yield records.select(*values, SOURCE_FILE, SOURCE_TIME, *extra), columns
     finally:
         if not multi_line:
             lines.unpersist()

@@ -134,6 +134,15 @@ def overwrite_batch(df: DataFrame, name: str, batch_id: int) -> None:
         spark.catalog.dropTempView(view)
 
 
+def write_batch(batch: DataFrame, batch_id: int, name: str, location: str) -> None:
+    """Write a batch as its own partition of a table, which is created or widened as needed."""
+    spark = batch.sparkSession
+    if not table_exists(spark, name):
+        create_batch_table(spark, name, batch.schema, location)
+    add_columns(spark, name, missing_fields(spark, name, batch.schema))
+    overwrite_batch(batch, name, batch_id)
+
+
 def read_data(spark: SparkSession, name: str) -> DataFrame:
     """A batch table's rows without the partition column."""
     return fresh_table(spark, name).drop(BATCH_COLUMN)

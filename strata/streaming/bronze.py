@@ -16,6 +16,9 @@ with no new file appends nothing.  In each micro-batch:
    any earlier attempt of the same batch: a batch replayed after a failure
    counts once.
 
+If the entity has a ``misaligned_table``, lines with more or fewer fields than their header go
+there as they are, instead of into bronze with shifted or missing values.
+
 ``trigger(availableNow=True)`` processes the backlog in bounded batches and
 stops.
 """
@@ -30,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from ..config import BronzeEntity
 from ..retail import INGEST_TS
 from ..sources import tables
-from ..sources.landing import SOURCE_FILE, SOURCE_TIME, landed_rows
+from ..sources.landing import MISALIGNED, SOURCE_FILE, SOURCE_TIME, landed_rows
 from .checkpoints import refuse_fresh_checkpoint_over_data
 
 # How old a landed file may be, relative to the newest file seen, and still
@@ -43,11 +46,13 @@ MAX_FILE_AGE = "73000d"
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def table_location(spec: BronzeEntity, warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/{spec.target_table.replace('.', '/')}"
+def table_location(table: str, warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/{table.replace('.', '/')}"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location: str) -> None:
+def ingest_batch(
+    batch: DataFrame, batch_id: int, spec: BronzeEntity, location: str, misaligned_location: str | None = None
+) -> None:
     """Write one micro-batch of landed files into the bronze table."""
     spark = batch.sparkSession
     files = [r.path for r in batch.select("path").collect()]
@@ -57,6 +62,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, spec: BronzeEntity, location:
         if rows is None:
             return
         rows = rows.withColumn(INGEST_TS, F.current_timestamp())
+        if spec.misaligned_table:
+            lines = rows.where(F.col(MISALIGNED).isNotNull()).select(f"{MISALIGNED}.*", SOURCE_FILE, SOURCE_TIME, INGEST_TS)
+            tables.write_batch(lines, batch_id, spec.misaligned_table, misaligned_location)
+            rows = rows.where(F.col(MISALIGNED).isNull())
+        rows = rows.drop(MISALIGNED)
         schema = StructType(
             [StructField(c, StringType(), True) for c in columns]
             + [StructField(INGEST_TS, TimestampType(), True), StructField(SOURCE_FILE, StringType(), True)]
@@ -94,9 +104,10 @@ def stream_session(spark: SparkSession) -> SparkSession:
 
 def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> StreamingQuery:
     """Start the ingestion stream of one entity; it stops once caught up."""
-    location = table_location(spec, warehouse)
-    tables.register_existing(spark, spec.target_table, location)
-    refuse_fresh_checkpoint_over_data(spark, spec.checkpoint, spec.target_table)
+    locations = [table_location(t, warehouse) for t in (spec.target_table, spec.misaligned_table) if t]
+    for table, location in zip((spec.target_table, spec.misaligned_table), locations):
+        tables.register_existing(spark, table, location)
+        refuse_fresh_checkpoint_over_data(spark, spec.checkpoint, table)
     limit = ("maxFilesPerTrigger", str(spec.max_files_per_trigger))
     if spec.max_bytes_per_trigger:
         limit = ("maxBytesPerTrigger", str(spec.max_bytes_per_trigger))
@@ -112,7 +123,7 @@ def start_bronze(spark: SparkSession, spec: BronzeEntity, warehouse: str) -> Str
     )
     writer = (
         files.writeStream.queryName(f"ingest {spec.target_table}")
-        .foreachBatch(lambda df, bid: ingest_batch(df, bid, spec, location))
+        .foreachBatch(lambda df, bid: ingest_batch(df, bid, spec, *locations))
         .option("checkpointLocation", spec.checkpoint)
         .trigger(availableNow=True)
     )

@@ -41,7 +41,8 @@ def _home(name: str, warehouse: str) -> tuple[str, str | None]:
 
 def run_bronze_layer(spark: SparkSession, config: LayerConfig, warehouse: str) -> dict[str, StreamOutcome]:
     """Ingest every configured entity at once; wait for all."""
-    _ensure_namespaces(spark, [e.target_table for e in config.bronze], warehouse)
+    written = [t for e in config.bronze for t in (e.target_table, e.misaligned_table) if t]
+    _ensure_namespaces(spark, written, warehouse)
     starters = {e.entity: (lambda e=e: start_bronze(spark, e, warehouse)) for e in config.bronze}
     return run_concurrently(starters)
 

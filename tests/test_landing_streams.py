@@ -14,6 +14,7 @@ from strata.sources import tables
 from strata.sources.landing import landed_rows
 from strata.streaming.bronze import ingest_batch
 from strata.streaming.checkpoints import CheckpointError
+from strata.streaming.layer_report import misaligned_lines
 from strata.streaming.layers import read_new_rows, run_bronze_layer, run_silver_layer
 from strata.streaming.runner import LayerError
 
@@ -285,7 +286,7 @@ def test_new_checkpoint_is_refused_after_the_catalog_forgot_the_table(spark, lay
 
 
 def test_replayed_silver_batch_counts_once(spark, layer):
-    from strata.streaming.silver import refine_stream, write_batch
+    from strata.streaming.silver import refine_stream
 
     spec = layer["config"].silver[0]
     tables.ensure_namespace(spark, layer["ns"], f"{layer['warehouse']}/{layer['ns']}")
@@ -295,8 +296,8 @@ def test_replayed_silver_batch_counts_once(spark, layer):
     )
     refined = refine_stream(bronze, spec)
     location = f"{layer['warehouse']}/{layer['ns']}/silver_customers"
-    write_batch(refined, 0, spec.target_table, location)
-    write_batch(refined, 0, spec.target_table, location)
+    tables.write_batch(refined, 0, spec.target_table, location)
+    tables.write_batch(refined, 0, spec.target_table, location)
     assert rows(tables.read_data(spark, spec.target_table), "customer_id", "customer_unique_id") == [("c1", "u1")]
 
 
@@ -367,3 +368,27 @@ def test_marts_from_latest_orders_count_each_order_once(spark, scratch):
         full_refresh(spark, config, ns, f"{scratch}/warehouse", latest_orders=latest)
         items[latest] = spark.table(f"{ns}.gold_sales_summary").agg({"total_items_sold": "sum"}).first()[0]
     assert items[True] < items[False] == 7
+
+
+def test_misaligned_lines_are_set_aside(spark, scratch):
+    ns = "m" + os.path.basename(scratch).replace("-", "_").lower()
+    raw = default_layer_config(f"{scratch}/landing", f"{scratch}/checkpoints", ns, ("order_items",))
+    raw["bronze"]["order_items"]["misaligned_table"] = f"{ns}.misaligned_order_items"
+    config, folder = load_config(raw), f"{scratch}/landing/order_items"
+    good = ['a,"1,5",x', '"say ""a,b""",2,', ',,', 'in "the middle,3,y']
+    bad = ["b,1,5,x", "b,1,5,x", "c,2", "end", '"q,r",1,5,x']
+    write(f"{folder}/d1.csv", "order_id,price,seller_id\n" + "\r\n".join([*good, *bad]) + "\n", mtime=1_700_000_000)
+    write(f"{folder}/d2.csv", "order_id,price\nb,1,5\nd,7\n", mtime=1_700_000_100)
+    for _ in range(2):
+        run_bronze_layer(spark, config, f"{scratch}/warehouse")
+    landed = tables.read_data(spark, f"{ns}.bronze_order_items")
+    assert rows(landed, "order_id", "price", "seller_id") == sorted(
+        [("a", "1,5", "x"), ('say "a,b"', "2", None), (None, None, None), ('in "the middle', "3", "y"), ("d", "7", None)],
+        key=repr,
+    )
+    found = misaligned_lines(spark, config, relative_to=scratch)
+    d1, d2 = "landing/order_items/d1.csv", "landing/order_items/d2.csv"
+    assert rows(found, *found.columns) == sorted(
+        [(d1, "b,1,5,x", 3, 4, 2), (d1, "c,2", 3, 2, 1), (d1, "end", 3, 1, 1), (d1, '"q,r",1,5,x', 3, 4, 1), (d2, "b,1,5", 2, 3, 1)],
+        key=repr,
+    )
