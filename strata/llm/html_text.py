@@ -7,7 +7,8 @@ elements and outside:
 
 * the slot with the most changing text tells the host's articles apart;
 * a slot is a fixed part of the template if its texts come back with other articles: a
-  notice on every page, or adverts that take turns.  Copies of one article count once;
+  notice on every page, or adverts that take turns.  Copies of one article count once.
+  Slots whose names say that they credit or date an article are part of it all the same;
 * slots that occur on exactly the same pages form an equivalence class.
 
 Tags and names give hints.  Navigation, comments and the like are left out at once.  Where
@@ -43,6 +44,8 @@ BLOCKS = CONTAINERS | frozenset(
 )
 # Elements whose content is never article text.
 HIDDEN = frozenset("button canvas datalist iframe noscript object script select style svg template textarea".split())
+# Those of them that hold anything but markup: left open, they run to the end of the page.
+RAW_TEXT = frozenset("iframe script style textarea".split())
 ASIDE_TAGS = frozenset("aside dialog footer form head menu nav".split())
 # Classes, ids and roles that mark a container as no part of the article.
 ASIDE_WORDS = frozenset(
@@ -50,6 +53,8 @@ ASIDE_WORDS = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "search share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Names of the parts of an article that come back with other articles, such as its author's name.
+CREDIT_WORDS = ("author", "byline", "credit", "date", "dateline")
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?/][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -143,7 +148,7 @@ def page_blocks(page: str | None) -> list[dict]:
         if tag in HIDDEN:
             if not closing and not found.group(3).endswith("/"):
                 close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                at = close.end() if close else end
+                at = close.end() if close else end if tag in RAW_TEXT else at
             continue
         if tag == "br":
             parts.append(" ")
@@ -211,7 +216,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_col
     texts = told.groupBy("host", "slot", "content").agg(F.count_distinct("subject").alias("articles"))
     slots = texts.groupBy("host", "slot").agg(F.sum("articles").alias("articles"), F.count("content").alias("texts"))
     fixed = slots.join(leading, "host").where((F.col("articles") >= MIN_PAGES) & (2 * F.col("texts") <= F.col("articles")))
-    fixed = stash(fixed.where("slot != leading").select("host", "slot"), "fixed-slots")
+    credits = F.col("slot").rlike(rf"\.({'|'.join(CREDIT_WORDS)})(\.|/|$)")
+    fixed = stash(fixed.where((F.col("slot") != F.col("leading")) & ~credits).select("host", "slot"), "fixed-slots")
 
     # On pages without an article element, the class with the most text that changes.
     open_slots = uses.where("NOT marked").groupBy("host", "slot").agg(F.bit_xor("page").alias("class"), F.sum("chars").alias("chars"))

@@ -222,3 +222,15 @@ def test_repeated_slots_inside_the_article_go(spark):
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Story 1 is long enough" and got[4] == "Story 2 is long enough\nQuote 4"
     assert {got[20 + i] for i in range(5)} == {"One text\non all pages"}
+
+
+def test_credits_stay_and_open_buttons_hide_nothing(spark):
+    page = (
+        "<body><article><h1>Story {0}</h1><div class=byline>By {1}</div><p>What happened on day {0}.</p>"
+        "<div class=box>Join our club</div><button>Share<p>More of story {0}.</p></article></body>"
+    )
+    rows = [(n, "http://news.test/%d" % n, page.format(n, ("Ann Lee", "Bo Li")[n % 2])) for n in range(12)]
+    texts = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in texts.collect()} == {
+        n: f"Story {n}\nBy {('Ann Lee', 'Bo Li')[n % 2]}\nWhat happened on day {n}.\nShare\nMore of story {n}." for n in range(12)
+    }
