@@ -30,8 +30,9 @@ def test_default_config_round_trips():
         {"silver": {"e": {"source_table": "a", "target_table": "b", "checkpoint": "c", "data_cleaning": {"x": "upper"}}}},
         {"bronze": {"a": {"source_path": "/a", "target_table": "t", "checkpoint": "/c"},
                     "b": {"source_path": "/b", "target_table": "u", "checkpoint": "/c"}}},
+        {"bronze": {"a": {"source_path": "/a", "target_table": "t", "checkpoint": "/c", "multi_line": True, "misaligned_table": "m"}}},
     ],
-    ids=["missing checkpoint", "unknown cleaning", "shared checkpoint"],
+    ids=["missing checkpoint", "unknown cleaning", "shared checkpoint", "misaligned records of several lines"],
 )
 def test_bad_configs_are_rejected(raw):
     with pytest.raises(ConfigError):
