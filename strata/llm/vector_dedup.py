@@ -1,17 +1,16 @@
 """Embedding near-duplicates found with spherical-cap filters.
 
-A filter is a direction; it catches the vectors whose projection on it is large.  The
-directions form a structured random code: vectors are rotated and cut into two halves,
-each half has its own random codewords, and every pair of codewords is a direction.  A
-vector is stored under its best direction.  As a probe it is list-decoded to all
-directions on which a vector within the threshold may have its best one, going through
-each half's codewords from the best down and stopping where the sum falls short.
-Stored vectors and probes meet on directions, and exact cosines in double precision
-decide.
-
-A link is missed only if noise in the projection exceeds four standard deviations, in
-both directions of the pair: less than one in ten thousand.  Each stored vector has one
-direction, so no pair is counted twice.
+A filter is a direction; it catches the vectors that lie closest to it.  The directions form
+a structured random code: there are two sets of random codewords, and every sum of one of each
+is a direction, so that the best of very many is found from a few products.  A vector is stored
+under its best direction, vectors under one direction are compared with each other, and exact
+cosines in double precision decide.
+
+Two near vectors share their best direction with a probability that depends on their cosine
+alone.  So the same is done with several independent codes, as many as bring the chance that a
+link at the threshold is missed by all below one in ten thousand.  Their number hardly grows
+with the number of vectors, and so neither does the data moved for each of them.  A pair
+that meets in several codes counts in the first.
 """
 
 from __future__ import annotations
@@ -22,45 +21,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from .common import stash
 from .links import connected_components
 
 # Vectors stored per direction that the number of codewords aims at.
-PER_FILTER = 200
+PER_FILTER = 1000
 # Rows per side of one block of comparisons.
-BLOCK = 512
+BLOCK = 2048
+# Chance that a pair right at the threshold is never compared.
+MISSED = 1e-4
+
+
+def codes_needed(codewords: int, threshold: float, missed: float = MISSED) -> int:
+    """How many codes leave a pair at the threshold apart in all of them with chance ``missed``."""
+    rng = np.random.default_rng(5)
+    # Products of two such vectors with random codewords are normal, and correlated by their cosine.
+    first, other = rng.normal(size=(2, 20_000, codewords))
+    second = threshold * first + math.sqrt(max(0.0, 1 - threshold**2)) * other
+    together = np.mean(first.argmax(axis=1) == second.argmax(axis=1)) ** 2
+    return 1 if together == 1 else math.ceil(math.log(missed) / math.log1p(-max(together, 1e-3)))
 
 
 class CapFilters:
-    """The directions for vectors of one dimension."""
+    """The directions for vectors of one dimension, in several codes."""
 
-    def __init__(self, dimension: int, codewords: int, threshold: float, seed: int = 11):
+    def __init__(self, dimension: int, codewords: int, codes: int, seed: int = 11):
         rng = np.random.default_rng([seed, dimension])
-        self.rotation = np.linalg.qr(rng.normal(size=(dimension, dimension)))[0]
-        self.half = (dimension + 1) // 2
-        self.codes = [rng.normal(size=(n, codewords)) for n in (self.half, dimension - self.half)]
-        for code in self.codes:
-            code /= np.maximum(np.linalg.norm(code, axis=0), 1e-12) * math.sqrt(2)
         self.codewords = codewords
-        self.keep = threshold**2
-        self.slack = 4 * math.sqrt(max(0.0, 1 - threshold**2) / dimension)
-
-    def decode(self, vector: np.ndarray) -> tuple[int, list[int]]:
-        """The best direction of a unit vector, and all it has to be probed on."""
-        turned = vector @ self.rotation
-        left, right = turned[: self.half] @ self.codes[0], turned[self.half :] @ self.codes[1]
-        by_left, by_right = np.argsort(-left), np.argsort(-right)
-        sorted_right = right[by_right]
-        best = left[by_left[0]] + sorted_right[0]
-        floor = self.keep * best - self.slack
-        found: list[int] = []
-        for i in by_left:
-            reach = int(np.searchsorted(-sorted_right, left[i] - floor, side="right"))
-            if not reach:
-                break
-            found += (i * self.codewords + by_right[:reach]).tolist()
-        return int(by_left[0] * self.codewords + by_right[0]), found
+        self.codes = [rng.normal(size=(2, dimension, codewords)) for _ in range(codes)]
+
+    def best(self, units: np.ndarray) -> np.ndarray:
+        """The number of each vector's best direction, a column for each code."""
+        places = [[(units @ side).argmax(axis=1) for side in code] for code in self.codes]
+        return np.stack([a * self.codewords + b for a, b in places], axis=1).astype("<i4")
 
 
 def unit(vector) -> np.ndarray | None:
@@ -71,42 +66,70 @@ def unit(vector) -> np.ndarray | None:
     largest = np.abs(values).max()
     if not np.isfinite(largest) or largest == 0:
         return None
-    values = values / largest
-    return values / np.sqrt(values @ values)
-
-
-def _compare(threshold: float):
-    def links(batches):
-        for batch in batches:
-            a, b, n = [], [], []
-            for stored, probes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                left, right = (np.stack([np.frombuffer(v["unit"]) for v in side]) for side in (stored, probes))
-                near = right @ left.T >= threshold
-                names = np.array([v["id"] for v in stored], np.int64)
-                near &= names[None, :] != np.array([v["id"] for v in probes], np.int64)[:, None]
-                copies = np.array([v["copies"] for v in stored], np.int64)
-                group: dict[int, int] = {}
-
-                def root(x: int) -> int:
-                    while group.setdefault(x, x) != x:
-                        group[x] = group[group[x]]
-                        x = group[x]
-                    return x
-
-                for row in np.flatnonzero(near.any(axis=1)):
-                    probe = probes[row]["id"]
-                    a.append(probe)
-                    b.append(None)
-                    n.append(int(copies[near[row]].sum()))
-                    for other in names[near[row]].tolist():
-                        group[root(other)] = root(probe)
-                for x in group:
-                    if root(x) != x:
-                        a.append(x)
-                        b.append(root(x))
-                        n.append(0)
-            columns = [pa.array(c, pa.int64()) for c in (a, b, n)]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "n"])
+    return _units(values[None, :])[0]
+
+
+def _units(values: np.ndarray) -> np.ndarray:
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+
+
+def _stack(column, kind: str) -> np.ndarray:
+    """Binary values of equal length as the rows of an array."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _tree(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what ``near`` connects, one for each row but the first of a group."""
+    links, left = [], np.ones(len(near), bool)
+    for start in np.flatnonzero(near.any(axis=1)):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(near[row] & left)
+            left[new] = False
+            reached += new.tolist()
+            links += [(int(start), int(x)) for x in new]
+    return links
+
+
+def _compare(threshold: float, kind: str):
+    """Compare the vectors of one block, or those of two blocks with each other."""
+
+    def links(table: pa.Table) -> pa.Table:
+        code, i, j = (table.column(c)[0].as_py() for c in ("code", "i", "j"))
+        ids, copies, block = (table.column(c).to_numpy() for c in ("id", "copies", "block"))
+        units, places = _units(_stack(table.column("raw"), kind).astype(np.float64)), _stack(table.column("places"), "<i4")
+        one = np.flatnonzero(block == i)
+        two = one if i == j else np.flatnonzero(block == j)
+        near = units[one] @ units[two].T >= threshold
+        if i == j:
+            # Both halves of the square alike, whatever the order in which products were added.
+            near = np.triu(near, 1)
+            near |= near.T
+        for earlier in range(code if near.any() else 0):
+            near &= places[one, earlier][:, None] != places[two, earlier][None, :]
+        others = np.zeros(len(ids), np.int64)
+        others[one] = near @ copies[two]
+        if i == j:
+            pairs = [(one[a], one[b]) for a, b in _tree(near)]
+        else:
+            others[two] = copies[one] @ near
+            both = np.zeros((len(one) + len(two),) * 2, bool)
+            both[: len(one), len(one) :] = near
+            both[len(one) :, : len(one)] = near.T
+            order = np.concatenate([one, two])
+            pairs = [(order[a], order[b]) for a, b in _tree(both)]
+        linked = np.flatnonzero(others)
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table(
+            {
+                "a": pa.array(np.concatenate([ids[linked], ids[a]]), pa.int64()),
+                "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(ids[b], pa.int64())]),
+                "n": pa.array(np.concatenate([others[linked], np.zeros(len(a), np.int64)]), pa.int64()),
+            }
+        )
 
     return links
 
@@ -122,75 +145,59 @@ def link_vectors(
     and those with null or non-finite components link with nothing, nor do vectors of
     different dimensions.  Other columns are ignored.
     """
-    spark = vectors.sparkSession
+    column_type = vectors.schema[embedding].dataType
+    single = isinstance(column_type, ArrayType) and isinstance(column_type.elementType, FloatType)
+    kind = "<f4" if single else "<f8"
 
     @F.arrow_udf("binary")
-    def normalized(column: pa.Array) -> pa.Array:
-        units = (unit(v) for v in column.to_pylist())
-        return pa.array([None if u is None else u.tobytes() for u in units], pa.binary())
+    def packed(column: pa.Array) -> pa.Array:
+        rows = column.to_pylist()
+        return pa.array([None if unit(v) is None else np.asarray(v, kind).tobytes() for v in rows], pa.binary())
 
-    all_units = stash(
-        vectors.select(F.col(key).cast("long").alias("_key"), normalized(F.col(embedding)).alias("unit")).withColumn(
-            "id", F.xxhash64("unit")
+    everything = stash(
+        vectors.select(F.col(key).cast("long").alias("_key"), packed(F.col(embedding)).alias("raw")).withColumn(
+            "id", F.xxhash64("raw")
         ),
-        "unit-vectors",
+        "packed-vectors",
     )
-    valid = all_units.where("unit IS NOT NULL")
+    valid = everything.where("raw IS NOT NULL")
     # Equal vectors are compared once.
-    distinct = stash(valid.groupBy("id", "unit").agg(F.count("_key").alias("copies")), "distinct-vectors")
-    codewords = max(4, math.ceil(math.sqrt(distinct.count() / PER_FILTER)))
+    distinct = stash(valid.groupBy("id", "raw").agg(F.count("_key").alias("copies")), "distinct-vectors")
+    codewords = max(1, math.ceil(math.sqrt(distinct.count() / PER_FILTER)))
+    codes = codes_needed(codewords, threshold)
     cached: dict[int, CapFilters] = {}
 
-    @F.arrow_udf("struct<own:bigint,probes:array<bigint>>")
-    def decode(column: pa.Array) -> pa.Array:
-        rows = []
-        for raw in column.to_pylist():
-            values = np.frombuffer(raw)
-            size = len(values)
+    @F.arrow_udf("binary")
+    def best(column: pa.Array) -> pa.Array:
+        sizes = np.array([len(raw) for raw in column.to_pylist()])
+        places = np.empty((len(column), codes), "<i4")
+        for size in np.unique(sizes).tolist():
             if size not in cached:
-                cached[size] = CapFilters(size, codewords, threshold)
-            own, probes = cached[size].decode(values)
-            # The dimension is part of a direction's number.
-            rows.append({"own": own * 65536 + size, "probes": [p * 65536 + size for p in probes]})
-        return pa.array(rows, pa.struct([("own", pa.int64()), ("probes", pa.list_(pa.int64()))]))
-
-    item = F.struct("id", "unit", "copies").alias("v")
-    decoded = stash(distinct.select(item, decode("unit").alias("d")), "decoded-vectors")
-    stored = decoded.select(F.col("d.own").alias("filter"), "v")
-    probes = decoded.select(F.explode("d.probes").alias("filter"), "v")
-
-    # A direction with many vectors is split into blocks of both sides.
-    sides = stored.groupBy("filter").agg(F.count("v").alias("n")).join(
-        decoded.select(F.explode("d.probes").alias("filter")).groupBy("filter").agg(F.count("filter").alias("m")), "filter"
-    )
-    sides = stash(
-        sides.select("filter", F.ceil(F.col("n") / BLOCK).alias("rows"), F.ceil(F.col("m") / BLOCK).alias("columns")),
-        "filter-sizes",
-    )
-    nothing = F.lit(None).cast("struct<id:bigint,unit:binary,copies:bigint>")
-    spread = F.xxhash64("v.id")
-    left = stored.join(sides, "filter").select(
-        "filter",
-        F.pmod(spread, "rows").alias("i"),
-        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"),
-        F.col("v").alias("stored"),
-        nothing.alias("probe"),
-    )
-    right = probes.join(sides, "filter").select(
-        "filter",
-        F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
-        F.pmod(spread, "columns").alias("j"),
-        nothing.alias("stored"),
-        F.col("v").alias("probe"),
-    )
-    blocks = (
-        left.unionByName(right)
-        .groupBy("filter", "i", "j")
-        .agg(F.collect_list("stored").alias("stored"), F.collect_list("probe").alias("probes"))
-        .where("size(stored) > 0 AND size(probes) > 0")
-        .select("stored", "probes")
-    )
-    found = stash(blocks.mapInArrow(_compare(threshold), "a long, b long, n long"), "vector-links")
+                cached[size] = CapFilters(size // np.dtype(kind).itemsize, codewords, codes)
+            rows = np.flatnonzero(sizes == size)
+            places[rows] = cached[size].best(_units(_stack(column.take(pa.array(rows)), kind).astype(np.float64)))
+        return pa.array([row.tobytes() for row in places], pa.binary())
+
+    placed = stash(distinct.withColumn("places", best("raw")), "placed-vectors")
+
+    @F.arrow_udf("array<int>")
+    def numbers(column: pa.Array) -> pa.Array:
+        return pa.array(list(_stack(column, "<i4")), pa.list_(pa.int32()))
+
+    # Vectors of another dimension have other directions.
+    under = [F.length("raw").alias("size"), F.posexplode(numbers("places")).alias("code", "filter")]
+    where = ["size", "code", "filter"]
+    # A direction with many vectors is split into blocks, each of which meets all others.
+    large = placed.select(*under).groupBy(where).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    large = F.broadcast(large.select(*where, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    stored = placed.select("id", "copies", "raw", "places", *under).join(large, where, "left")
+    stored = stored.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    stored = stored.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    met = stored.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = met.select(
+        *where, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "raw", "places"
+    ).groupBy(*where, "i", "j")
+    found = stash(blocks.applyInArrow(_compare(threshold, kind), "a long, b long, n long"), "vector-links")
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     groups = connected_components(found.where("b IS NOT NULL"))
 
@@ -206,7 +213,7 @@ def link_vectors(
     )
     linked = valid.select("_key", "id").join(described, "id")
     first = linked.groupBy("group").agg(F.min("_key").alias("component_id"))
-    alone = all_units.where("unit IS NULL").select(
+    alone = everything.where("raw IS NULL").select(
         "_key", F.lit(0).cast("long").alias("n_links"), F.col("_key").alias("component_id")
     )
     return (

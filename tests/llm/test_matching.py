@@ -109,6 +109,22 @@ def test_vector_links(spark):
     assert [got[i].n_links for i in range(126)] == [sum(linked(i, j) for j in range(126) if j != i) for i in range(126)]
 
 
+def test_vectors_are_compared_a_bounded_number_of_times(spark, monkeypatch):
+    # However many directions there are, a vector is dealt to few of them, and no link is lost.
+    assert vector_dedup.codes_needed(10, 0.95) < vector_dedup.codes_needed(200, 0.95) < 40
+    monkeypatch.setattr(vector_dedup, "PER_FILTER", 20)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 16)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(300, 32))
+    values = np.concatenate([centres[np.arange(900) % 300] + rng.normal(size=(900, 32)) * 0.22, centres[:1] + rng.normal(size=(100, 32)) * 0.1])
+    rows = [(i, v.tolist()) for i, v in enumerate(values.astype(np.float32))]
+    got = {r.vec_id: r for r in vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    units = np.stack([vector_dedup.unit(v) for _, v in rows])
+    near = units @ units.T >= 0.95
+    assert [got[i].n_links for i in range(1000)] == (near.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i in range(1000)] == _components(1000, lambda i, j: near[i, j])
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
