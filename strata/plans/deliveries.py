@@ -5,38 +5,53 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import empty_as_null
 from ..retail import ENTITY_COLUMNS
+from ..session import materialize
 
 
-def _relanded(rows: DataFrame, entity: str) -> DataFrame:
-    columns = ENTITY_COLUMNS[entity]
-    line = F.struct(*[empty_as_null(c).alias(c) for c in columns])
-    rows = rows.select("source_file", "landed_at", line.alias("line"))
-    lines = rows.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("times"), F.min("landed_at").alias("landed_at"))
+def _line(entity: str) -> list[Column]:
+    return [empty_as_null(c).alias(c) for c in ENTITY_COLUMNS[entity]]
+
+
+def _alike(rows: DataFrame, entity: str) -> DataFrame:
+    """Files whose lines have the same hashes as those of an earlier file, with that file."""
+    values = _line(entity)
+    # Hashing skips nulls, so their places are hashed as well.
+    known = [*[c.isNull() for c in values], *values]
+    hashes = [F.xxhash64(*known).alias("h1"), F.xxhash64(F.lit(1), *known).alias("h2")]
+    lines = rows.select("source_file", "landed_at", *hashes).groupBy("source_file", "h1", "h2")
+    lines = lines.agg(F.count(F.lit(1)).alias("times"), F.min("landed_at").alias("landed_at"))
     # Sums of two hashes name a set of lines whatever their order.
-    sums = [F.sum(F.xxhash64("line", *salt).cast("decimal(38,0)")) for salt in ((), (F.lit(1),))]
+    sums = [F.sum(F.col(h).cast("decimal(38,0)")) for h in ("h1", "h2")]
     files = lines.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.sum("times").alias("rows"),
-        F.count("line").alias("lines"),
-        F.struct(F.count("line"), *sums).alias("content"),
+        F.count("h1").alias("lines"),
+        F.struct(F.count("h1"), *sums).alias("content"),
     )
     first = F.min(F.struct("landed_at", F.length("source_file").alias("length"), "source_file")).alias("first")
     originals = files.groupBy("content").agg(first, F.count("source_file").alias("files")).where("files > 1")
     again = files.join(originals, "content").withColumn("original_file", F.col("first.source_file"))
-    again = again.where("source_file <> original_file").select(
-        "source_file", "original_file", "landed_at", "rows", F.col("lines").alias("expected")
+    return again.where("source_file <> original_file").select(
+        F.lit(entity).alias("entity"), "source_file", "original_file", "landed_at", "rows", F.col("lines").alias("expected")
     )
-    # Equal sums are confirmed line by line against the original.
-    copied = lines.join(again.select("source_file", "original_file"), "source_file").select("source_file", "original_file", "line")
-    held = lines.select(F.col("source_file").alias("original_file"), "line")
+
+
+def _confirmed(rows: DataFrame, entity: str, alike: DataFrame) -> DataFrame:
+    """Those of the files alike that hold the lines of their original, compared line by line."""
+    again = alike.where(F.col("entity") == entity)
+    lines = rows.select("source_file", F.struct(*_line(entity)).alias("line"))
+    # One row per copied file, so that lines of other files aren't moved.
+    copied = lines.join(F.broadcast(again.select("source_file", "original_file")), "source_file").distinct()
+    originals = F.broadcast(again.select(F.col("original_file").alias("source_file")).distinct())
+    held = lines.join(originals, "source_file").distinct().withColumnRenamed("source_file", "original_file")
     shared = copied.join(held, ["original_file", "line"]).groupBy("source_file").agg(F.count("line").alias("shared"))
     confirmed = again.join(shared, "source_file").where("shared = expected")
-    return confirmed.select(F.lit(entity).alias("entity"), "source_file", "original_file", "landed_at", "rows")
+    return confirmed.select("entity", "source_file", "original_file", "landed_at", "rows")
 
 
 def relanded_files(landed: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,7 +63,8 @@ def relanded_files(landed: Mapping[str, DataFrame]) -> DataFrame:
     the file that landed first, then the one of the shorter name.  ``rows`` counts the copy's
     rows, which is what the marts count twice.
     """
-    return reduce(DataFrame.unionByName, [_relanded(rows, entity) for entity, rows in landed.items()])
+    alike = materialize(reduce(DataFrame.unionByName, [_alike(rows, entity) for entity, rows in landed.items()]))
+    return reduce(DataFrame.unionByName, [_confirmed(rows, entity, alike) for entity, rows in landed.items()])
 
 
 def relanded_files_sql() -> str:

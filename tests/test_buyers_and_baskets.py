@@ -107,6 +107,22 @@ def test_relanded_files_hold_the_same_lines(spark):
     assert {(r.source_file, r.original_file, r.rows) for r in found} == {("long name", "name", 3), ("later", "name", 3)}
 
 
+def test_only_lines_of_copied_files_are_moved_whole(spark):
+    # The second file has the same values in other columns.
+    rows = [("x", None, "y", None, None, "a", "1"), ("x", "y", None, None, None, "b", "1"), ("x", None, "y", "", None, "copy", "2")]
+    header = "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, source_file, landed_at"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = deliveries.relanded_files({"customers": frame(spark, header, rows)})
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert [(r.source_file, r.original_file) for r in found.collect()] == [("copy", "a")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Names of copies and originals go to the lines, not lines to them.
+    assert plan.count("BroadcastHashJoin") == 2
+
+
 def test_recommendations_leave_out_what_buyers_have(spark):
     people = frame(spark, CUSTOMERS, [(f"c{n}", "u1" if n < 2 else f"u{n}", None, None) for n in range(5)])
     bought = {"c0": "ab", "c1": "c", "c2": "abd", "c3": "bd", "c4": "z"}
