@@ -1,5 +1,7 @@
 """Baskets, lost keys, cohorts, cities, the catalog's history and relanded files on small rows."""
 
+import random
+
 from helpers import frame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,26 @@ def test_only_lines_of_copied_files_are_moved_whole(spark):
     assert plan.count("BroadcastHashJoin") == 2
 
 
+def test_recommendations_equal_a_search_of_all_pairs(spark):
+    rng = random.Random(6)
+    bought = {f"o{n}": {f"p{min(rng.randrange(12), rng.randrange(12)):02}" for _ in range(rng.randint(1, 4))} for n in range(60)}
+    people = frame(spark, CUSTOMERS, [(f"c{n}", f"u{n % 25}", None, None) for n in range(60)])
+    heads = frame(spark, ORDERS, [(f"o{n}", f"c{n}", "delivered", "2023-01-01 00:00:00") for n in range(60)])
+    lines = frame(spark, ITEMS, [(o, str(n), p, "1.00", None) for o, ps in bought.items() for n, p in enumerate(sorted(ps))])
+    numbers = recommendations.numbered_products(lines).orderBy("number").collect()
+    assert [r.product_id for r in numbers] == sorted(set().union(*bought.values()))
+    orders_of = {p: {o for o, ps in bought.items() if p in ps} for p in set().union(*bought.values())}
+    want = set()
+    for person in range(25):
+        owned = set().union(*(bought[f"o{n}"] for n in range(person, 60, 25)))
+        best = []
+        for new in orders_of.keys() - owned:
+            near = [(-len(orders_of[new] & orders_of[p]) / len(orders_of[new] | orders_of[p]), p) for p in owned if orders_of[new] & orders_of[p]]
+            best += [(min(near)[0], -len(orders_of[new]), new, min(near)[1])] if near else []
+        want |= {(f"u{person}", at, new, p, -far) for at, (far, _, new, p) in enumerate(sorted(best)[:2], start=1)}
+    assert {tuple(r) for r in recommendations.recommended_products(people, heads, lines, number=2).collect()} == want
+
+
 def test_recommendations_leave_out_what_buyers_have(spark):
     people = frame(spark, CUSTOMERS, [(f"c{n}", "u1" if n < 2 else f"u{n}", None, None) for n in range(5)])
     bought = {"c0": "ab", "c1": "c", "c2": "abd", "c3": "bd", "c4": "z"}
