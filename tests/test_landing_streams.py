@@ -12,7 +12,7 @@ from strata.config import load_config
 from strata.retail import default_layer_config
 from strata.sources import tables
 from strata.sources.landing import landed_rows
-from strata.streaming.bronze import ingest_batch
+from strata.streaming.bronze import ingest_batch, stream_session
 from strata.streaming.checkpoints import CheckpointError
 from strata.streaming.layer_report import misaligned_lines
 from strata.streaming.layers import read_new_rows, run_bronze_layer, run_silver_layer
@@ -90,6 +90,21 @@ def test_increment_rerun_new_column_and_silver(spark, layer):
     assert silver.count() == 3
 
 
+def test_files_are_listed_without_jobs(spark, layer):
+    # Names with brackets make Spark list a batch over and over.
+    for n in range(40):
+        write(f"{layer['files']}/d[{n}].csv", customers_csv(f"c{n},u{n},Alpha,AA"))
+    session = stream_session(spark)
+    session.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert session.read.format("binaryFile").load([f"{layer['files']}/d\\[{n}\\].csv" for n in range(40)]).columns
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    run_bronze_layer(spark, layer["config"], layer["warehouse"])
+    assert tables.read_data(spark, f"{layer['ns']}.bronze_customers").count() == 40
+
+
 def test_replayed_batch_counts_once(spark, layer):
     spec = layer["config"].bronze[0]
     write(f"{layer['files']}/d1.csv", customers_csv("c1,u1,Alpha,AA"))
