@@ -4,10 +4,11 @@ The ids, names and amounts are made up for the test.
 """
 
 import datetime as dt
+import threading
 
 import pytest
 
-from strata.plans import marts, reports
+from strata.plans import gold, marts, reports
 from strata.plans.refine import refine_entity
 
 from helpers import frame
@@ -166,3 +167,30 @@ def test_daily_order_counts_and_reconciliation(silver):
         "gold_product_performance": (4, 65.01, 5),
         "gold_repeat_customers": (3, 72.01, 4),
     }
+
+
+def test_later_marts_are_rebuilt_at_the_same_time(spark, silver, scratch, monkeypatch):
+    both, build = threading.Barrier(2, timeout=60), gold.build_mart
+
+    def meet(name, *args):
+        if name != gold.SALES:
+            both.wait()
+        return build(name, *args)
+
+    monkeypatch.setattr(gold, "build_mart", meet)
+    built = gold.rebuild_marts(spark, silver, "together", f"{scratch}/together")
+    assert list(built) == list(gold.MART_NAMES)
+    assert built[gold.SALES].count() == marts.sales_summary(silver["orders"], silver["order_items"]).count()
+
+
+def test_other_marts_stay_when_the_first_fails(spark, silver, scratch, monkeypatch):
+    begun = []
+
+    def fail(name, *args):
+        begun.append(name)
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(gold, "build_mart", fail)
+    with pytest.raises(OSError):
+        gold.rebuild_marts(spark, silver, "failing", f"{scratch}/failing")
+    assert begun == [gold.SALES]
