@@ -105,6 +105,18 @@ def test_files_are_listed_without_jobs(spark, layer):
     assert tables.read_data(spark, f"{layer['ns']}.bronze_customers").count() == 40
 
 
+def test_small_files_share_tasks(spark, layer):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(8 * cores):
+        write(f"{layer['files']}/d{number}.csv", customers_csv(f"c{number},u{number},Alpha,AA"))
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    run_bronze_layer(own, layer["config"], layer["warehouse"])
+    bronze = tables.read_data(spark, f"{layer['ns']}.bronze_customers")
+    assert bronze.count() == 8 * cores
+    assert len(bronze.inputFiles()) <= 2 * cores
+
+
 def test_replayed_batch_counts_once(spark, layer):
     spec = layer["config"].bronze[0]
     write(f"{layer['files']}/d1.csv", customers_csv("c1,u1,Alpha,AA"))
