@@ -117,6 +117,15 @@ def test_small_files_share_tasks(spark, layer):
     assert len(bronze.inputFiles()) <= 2 * cores
 
 
+def test_headers_reach_the_rows_without_python_workers(spark, scratch, capsys):
+    write(f"{scratch}/in/a.csv", "a,b\n1,x\n")
+    with landed_rows(spark, [f"file:{scratch}/in/a.csv"]) as (df, _):
+        df.explain()
+        assert rows(df, "a", "b") == [("1", "x")]
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_replayed_batch_counts_once(spark, layer):
     spec = layer["config"].bronze[0]
     write(f"{layer['files']}/d1.csv", customers_csv("c1,u1,Alpha,AA"))
