@@ -5,7 +5,7 @@ edit join: of two lines at most ``edits`` apart, one cut into ``edits`` + 1 segm
 least one segment that stands unchanged in the other, shifted by at most ``edits``
 characters.  So segments are indexed by line length, number and content; every line
 probes the index with its substrings at the positions and for the lengths that such a
-partner allows.  Candidates are verified with a banded bit-parallel edit distance.
+partner allows.  Candidates are verified with their edit distance.
 
 Lines that share a segment are first compared with one of them only.  The full set of
 pairs is then formed just where that left lines of a segment in different groups.
@@ -34,7 +34,8 @@ CHANCE_CHARS = 15
 # Repeated sentences in a row make a passage from so many characters on, some 40 words.
 PASSAGE_CHARS = 200
 # A sentence ends before white space, which so stays with the next one, or at a full-width mark.
-SENTENCE_END = r"(?<=[.!?…])(?=\s)|(?<=[。！？])"
+SENTENCE_END = r"(?<=[.!?…。！？])(?:(?=\s)|(?<=[。！？]))"
+ASCII_SENTENCE_END = r"(?<=[.!?])(?=\s)"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,94 +43,51 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def edit_distance_within(a: Column, b: Column, limit: int) -> Column:
-    """True if two texts, longer than ``limit``, are at most ``limit`` edits apart.
+def split_sentences(line: Column) -> Column:
+    """The sentences of a line; joined again, they are the line."""
+    # In ASCII lines a plainer pattern finds the same ends in less time.
+    plain = F.octet_length(line) == F.length(line)
+    return F.when(plain, F.split(line, ASCII_SENTENCE_END)).otherwise(F.split(line, SENTENCE_END))
 
-    Columns of the edit matrix are bit vectors of the rows within ``limit`` of the
-    diagonal: ``up`` and ``down`` hold where the distance grows or falls from one row to
-    the next.  ``far`` is the distance on the band's lowest diagonal, and from the last row
-    of ``a`` on, along that row.
-    """
-    width = 2 * limit + 1
-    full, top = (1 << width) - 1, 1 << (width - 1)
-
-    def column(rows: Column, length: Column, state: Column, at: Column, char: Column) -> Column:
-        below = at + limit - length  # rows of the band past the end of a
-
-        def after(match: Column) -> Column:
-            up, down = state["up"], state["down"]
-            same = (((match.bitwiseAND(up)) + up).bitwiseXOR(up)).bitwiseOR(match).bitwiseOR(down).bitwiseAND(full)
-            return _let(same, lambda d0: step(d0, up, down))
-
-        def step(d0: Column, up: Column, down: Column) -> Column:
-            right = down.bitwiseOR(F.bitwise_not(d0.bitwiseOR(up)).bitwiseAND(full))
-            left = d0.bitwiseAND(up)
-            return _let(F.struct(right.alias("r"), left.alias("l")), lambda h: finish(d0, h["r"], h["l"]))
-
-        def finish(d0: Column, right: Column, left: Column) -> Column:
-            shifted = F.shiftright(d0, 1)
-            last_row = F.call_function("shiftright", F.lit(top).cast("long"), F.greatest(below, F.lit(0)))
-            along = (right.bitwiseAND(last_row) != 0).cast("int") - (left.bitwiseAND(last_row) != 0).cast("int")
-            down_diagonal = (d0.bitwiseAND(top) == 0).cast("int")
-            return F.struct(
-                left.bitwiseOR(F.bitwise_not(shifted.bitwiseOR(right)).bitwiseAND(full)).alias("up"),
-                shifted.bitwiseAND(right).alias("down"),
-                (state["far"] + F.when(below <= 0, down_diagonal).otherwise(along)).alias("far"),
-            )
-
-        match = F.lit(0).cast("long")
-        for row in range(width):
-            hit = F.coalesce(F.get(rows, at + limit - row - 1) == char, F.lit(False)) & (at + limit - row >= 1)
-            match = match + F.when(hit, F.lit(1 << (width - 1 - row)).cast("long")).otherwise(F.lit(0).cast("long"))
-        return F.when(state["far"] > 3 * limit, state).otherwise(_let(match, after))
-
-    start = F.struct(
-        F.lit(((1 << (limit + 1)) - 1) << limit).cast("long").alias("up"),
-        F.lit(0).cast("long").alias("down"),
-        F.lit(limit).alias("far"),
-    )
-    chars = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
-
-    def distance(pair: Column) -> Column:
-        numbered = F.transform(pair["b"], lambda c, i: F.struct((i + 1).alias("i"), c.alias("c")))
-        length = F.size(pair["a"])
-        return F.aggregate(numbered, start, lambda s, x: column(pair["a"], length, s, x["i"], x["c"]))["far"]
-
-    return (F.abs(F.length(a) - F.length(b)) <= limit) & (_let(chars, distance) <= limit)
 
-
-def _segment_bounds(length: Column, number: int, edits: int) -> tuple[Column, Column]:
+def _segment_bounds(length: Column, number: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and size of a segment; the last ones take the odd characters."""
     short = F.floor(length / (edits + 1)).cast("int")
-    longer = length % (edits + 1)
-    first_long = edits + 1 - longer
-    return F.lit(number) * short + F.greatest(F.lit(number) - first_long, F.lit(0)) + 1, short + F.when(
-        F.lit(number) >= first_long, 1
-    ).otherwise(0)
+    first_long = edits + 1 - length % (edits + 1)
+    start = number * short + F.greatest(number - first_long, F.lit(0)) + 1
+    return start, short + F.when(number >= first_long, 1).otherwise(0)
 
 
 def segments(lines: DataFrame, edits: int, *keep: str | Column) -> DataFrame:
     """Index entries of each line: ``key`` for its own segments, beside ``keep``."""
     keys = []
     for number in range(edits + 1):
-        start, size = _segment_bounds(F.col("size"), number, edits)
+        start, size = _segment_bounds(F.col("size"), F.lit(number), edits)
         keys.append(F.xxhash64(F.lit(number), "size", F.substring("line", start, size)))
     return lines.select(*keep, F.explode(F.array(*keys)).alias("key"))
 
 
 def probes(lines: DataFrame, edits: int, *keep: str | Column) -> DataFrame:
-    """Every ``key`` under which a partner no longer than the line may be indexed."""
-    keys = []
+    """Every ``key`` under which a partner no longer than the line may be indexed.
+
+    A line that repeats itself may have a key more than once.
+    """
+    places = []
     for shorter in range(edits + 1):
-        length = F.col("size") - shorter
         for number in range(edits + 1):
-            start, size = _segment_bounds(length, number, edits)
             # Edits left of the segment shift it by some, those right of it by the rest.
             low = max(-number, shorter - (edits - number))
             high = min(number, shorter + (edits - number))
             for shift in range(low, high + 1):
-                keys.append(F.xxhash64(F.lit(number), length, F.substring("line", start + shift, size)))
-    return lines.select(*keep, F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+                place = {"shorter": shorter, "number": number, "shift": shift}
+                places.append(F.struct(*[F.lit(value).alias(name) for name, value in place.items()]))
+    # One row a place and one expression for all: a dozen of them side by side make
+    # a method so long that the JVM only interprets it.
+    placed = lines.withColumn("_place", F.explode(F.array(*places)))
+    number, length = F.col("_place.number"), F.col("size") - F.col("_place.shorter")
+    start, size = _segment_bounds(length, number, edits)
+    segment = F.substring("line", start + F.col("_place.shift"), size)
+    return placed.select(*keep, F.xxhash64(number, length, segment).alias("key"))
 
 
 def _parities(line: Column) -> Column:
@@ -158,7 +116,8 @@ def _may_be_near(a: str, b: str, edits: int) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
-    close = edit_distance_within(F.col("line_a"), F.col("line_b"), edits)
+    # With a limit, the distance is -1 beyond it.
+    close = F.levenshtein("line_a", "line_b", edits) >= 0
     return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
 
 
@@ -246,7 +205,7 @@ def repeated_lines(
     )
     lines = every.where(F.col("size") >= min_chars)
     hashed = F.transform(
-        F.split("line", SENTENCE_END), lambda s: F.struct(F.xxhash64(F.trim(s)).alias("id"), F.length(s).alias("size"))
+        split_sentences(F.col("line")), lambda s: F.struct(F.xxhash64(F.trim(s)).alias("id"), F.length(s).alias("size"))
     )
     # Everything but the near comparison needs hashes alone.
     known = stash(
@@ -308,7 +267,7 @@ def remove_repeated_lines(
     def left(line: Column, number: Column) -> Column:
         """What stays of a line; null, which joining passes over, if nothing does."""
         cut = F.flatten(F.transform(F.filter("_cut", lambda c: c["number"] == number), lambda c: c["sentences"]))
-        rest = F.filter(F.split(line, SENTENCE_END), lambda sentence, at: ~F.array_contains(cut, at))
+        rest = F.filter(split_sentences(line), lambda sentence, at: ~F.array_contains(cut, at))
         shortened = _let(F.ltrim(F.array_join(rest, "")), lambda rest: F.when(rest != "", rest))
         return F.when(~F.array_contains("_removed", number), F.when(F.size(cut) == 0, line).otherwise(shortened))
 

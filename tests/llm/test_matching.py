@@ -1,10 +1,12 @@
 """Joins and searches against plain versions on small rows, odd ones included."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, html_text, line_dedup, shingle_join, vector_dedup
 from strata.llm.common import words
@@ -150,6 +152,23 @@ def test_near_lines(spark):
     assert [got.get(i, i) for i in range(len(lines))] == expected
 
 
+def test_probes_take_one_expression(spark):
+    lines = spark.createDataFrame([(1, "abcdefghijkl", 12)], "id long, line string, size int")
+    probes = line_dedup.probes(lines, 2, "id")
+    # A plan with one hash a place would have 12: too much code for the JVM to compile.
+    assert probes._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(") == 1
+    assert probes.distinct().count() == 12
+    assert line_dedup.segments(lines, 2, "id").exceptAll(probes).count() == 0
+
+
+def test_sentences_end_alike_in_ascii_and_other_lines(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("ab.!? \t\r" + more) for _ in range(30)) for more in ("", "é…。！？\u3000") for _ in range(200)]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    for row in frame.select("line", line_dedup.split_sentences(F.col("line")).alias("sentences")).collect():
+        assert row.sentences == re.split(r"(?<=[.!?…])(?=[ \t\r])|(?<=[。！？])", row.line)
+
+
 def test_repeated_lines_go(spark):
     long = "this line is long enough to be looked at by the operator"
     rows = [(1, f"a\n{long}\nb", 1), (2, f"{long}s\nb", 2), (3, long, 3), (4, None, 4), (5, "", 5), (6, f"{long}\n{long}", 6), (None, long, 7)]
